@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # Timestamp text written to and read from CSV.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# NULL is written as this unquoted marker, so that it stays distinct from the empty string,
+# which is written as a quoted "" (the CSV reader cannot tell an unquoted empty field from "").
+CSV_NULL_MARKER = "\\N"
 
 
 def sink_report_text(df: DataFrame, path: str, line_col: str = "line", order: Sequence[str] | None = None) -> None:
@@ -32,12 +35,13 @@ def sink_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
 def sink_csv_header(df: DataFrame, path: str, limit: int | None = None) -> None:
     """Write quoted CSV with a header, replacing earlier output; ``limit`` caps the rows written.
 
-    Fields keep their outer spaces, quotes and line breaks, and NULL stays distinct from the
-    empty string, so the files read back to the same rows with the table's schema.
+    Fields keep their outer spaces, quotes and line breaks, and NULL (written as the marker
+    ``\\N``) stays distinct from the empty string, so the files read back to the same rows
+    with the table's schema via :func:`read_csv_header`.
     """
     out = df.limit(limit) if limit is not None else df
     (out.write.mode("overwrite")
-     .options(header=True, quote='"', escape='"', quoteAll=False, emptyValue='""', nullValue=None,
+     .options(header=True, quote='"', escape='"', quoteAll=False, emptyValue='""', nullValue=CSV_NULL_MARKER,
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
               timestampFormat=CSV_TIMESTAMP_FORMAT, timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
               dateFormat="yyyy-MM-dd")
@@ -47,7 +51,8 @@ def sink_csv_header(df: DataFrame, path: str, limit: int | None = None) -> None:
 def read_csv_header(spark, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`sink_csv_header` back with the table's schema."""
     return (spark.read.schema(schema)
-            .options(header=True, quote='"', escape='"', multiLine=True, emptyValue="", mode="FAILFAST",
+            .options(header=True, quote='"', escape='"', multiLine=True, emptyValue="", nullValue=CSV_NULL_MARKER,
+                     mode="FAILFAST",
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                      timestampFormat=CSV_TIMESTAMP_FORMAT, timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
                      dateFormat="yyyy-MM-dd")
