@@ -411,3 +411,26 @@ UNION ALL SELECT 'products', count(*), true FROM products""",
 }
 
 REFERENCE_SQL: dict[str, str] = {**RATING_SQL, **TEXT_SQL, **COMMERCE_SQL}
+
+# Final results of the incremental jobs equal these batch statements over the whole tables.
+STREAM_SQL = {
+    "rating_stream_movie_stats": _with(_RATINGS)
+    + "SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM valid GROUP BY movie_id",
+    "rating_stream_daily_counts": _with(_RATINGS, """
+m AS (SELECT *, max(epoch_s) OVER (PARTITION BY shard ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS seen FROM valid)""")
+    + """SELECT CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS day, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM m WHERE seen IS NULL OR seen - epoch_s <= 604800 GROUP BY 1""",
+    "movie_stats_shard_merge": _with(_RATINGS)
+    + """SELECT movie_id, sum(rating) AS rating_sum, count(*) AS n_ratings, sum(rating) / count(*) AS avg_rating,
+       max(shard) AS last_shard FROM valid GROUP BY movie_id""",
+    "order_stream_monthly_orders": f"""SELECT {_YM}, count(DISTINCT order_id) AS total_orders FROM shop_orders
+GROUP BY 1, 2""",
+    "order_latest_review_upsert": """SELECT order_id, review_id, review_score, review_answer_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY review_answer_timestamp DESC NULLS LAST,
+                               review_id DESC, review_score DESC NULLS LAST) AS rn FROM order_reviews) WHERE rn = 1""",
+    "review_stream_word_counts": _with(_STOP, _tokens_of("id, review, category, aspect, sentiment"))
+    + "SELECT word, count(*) AS freq FROM kept GROUP BY word",
+}
+
+REFERENCE_SQL.update(STREAM_SQL)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.jobs import commerce, ratings, text
+from tessera.jobs import commerce, ratings, streams, text
 from tessera.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import as_multiset, duck_for, spark_rows
 
 JOBS = {}
-for module in (ratings, text, commerce):
+for module in (ratings, text, commerce, streams):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
