@@ -40,7 +40,8 @@ def whole_part_score(text: Column | str, lo: int = 1, hi: int = 5) -> Column:
 
     The text is trimmed of whitespace first; anything that is not a plain decimal number is NULL.
     """
-    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    from tessera.functions.text import strip_ws
+    trimmed = strip_ws(_col(text))
     whole = F.regexp_extract(trimmed, WHOLE_PART, 1)
     value = F.when(trimmed.rlike(WHOLE_PART), whole.try_cast("int"))
     return F.when(value.between(lo, hi), value)

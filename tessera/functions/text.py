@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 # A token is a maximal run of Unicode letters (category L) or numbers (category N).
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
-# Leading or trailing whitespace: spaces, tabs, carriage returns, line and form feeds.
-OUTER_WHITESPACE = r"^\s+|\s+$"
+# Whitespace characters trimmed from fields: space, tab, line feed, vertical tab, form feed
+# and carriage return (the same set as the regular-expression class \s).
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Trim every kind of outer whitespace; Spark's ``trim`` removes spaces only."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, OUTER_WHITESPACE, "")
+    """Trim every kind of outer whitespace; plain ``trim`` removes spaces only."""
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def upper_code(col: Column | str) -> Column:

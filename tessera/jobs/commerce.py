@@ -168,6 +168,7 @@ def commerce_validation_report(spark: SparkSession, base_dir: str, out_dir: str
 def commerce_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each commerce table as headed CSV, read it back with the table's schema and compare.
 
+    Each table's folder below ``out_dir`` replaces the one an earlier export wrote there.
     Without ``out_dir`` the files go to a fresh folder under the session's shared folder.
     The comparison is a distributed multiset difference in both directions.
     """
@@ -176,7 +177,7 @@ def commerce_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None
     for name in COMMERCE_TABLES:
         df = _t(spark, base_dir, name)
         path = os.path.join(target, name)
-        sink_csv_header(df, path)
+        sink_csv_header(df, path, mode="overwrite")
         back = read_csv_header(spark, path, df.schema)
         n_written = back.count()
         same = (n_written == df.count() and back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty())

@@ -24,7 +24,7 @@ def rating_line_parse(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Typed ratings of every well-formed raw line, all shards read as one input."""
     out = _valid(spark, base_dir)
     if out_dir:
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, "rating_line_parse"))
+        out.write.parquet(os.path.join(out_dir, "rating_line_parse"))
     return out
 
 
@@ -32,7 +32,7 @@ def rating_line_quarantine(spark: SparkSession, base_dir: str, out_dir: str | No
     """Raw lines that do not parse, with the first reason; written to a quarantine folder."""
     out = R.rejected_rating_lines(_t(spark, base_dir, "rating_lines"))
     if out_dir:
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        out.write.parquet(os.path.join(out_dir, "quarantine"))
     return out
 
 
@@ -154,3 +154,10 @@ def rater_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def late_rating_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return R.late_rating_lines(_valid(spark, base_dir))
+
+
+def similar_movies(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 10,
+                   min_common: int = 5) -> DataFrame:
+    """The ten most similar movies per movie by cosine similarity over common raters."""
+    from tessera.plans.similarity import similar_movies as similar
+    return similar(_valid(spark, base_dir), k, min_common)

@@ -194,19 +194,21 @@ def country_revenue_summary(orders: DataFrame, lines: DataFrame, customers: Data
             .select("country", "total_orders", "n_subscribers", _money_out(F.col("_rev")).alias("total_revenue")))
 
 
-def product_sales_reviews(lines: DataFrame, reviews: DataFrame, products: DataFrame, limit: int | None = 100
-                          ) -> DataFrame:
+def product_sales_reviews(lines: DataFrame, reviews: DataFrame, products: DataFrame, limit: int | None = 100,
+                          count_units_once: bool = False) -> DataFrame:
     """Units sold and mean valid score per product, most units first.
 
     A line pairs with every valid review of its order (an order with two valid reviews counts
-    its lines twice), or stays alone when there is none. Reviews are reduced to (count, sum)
-    per order before the join, so the pairs are counted without being materialised.
+    its lines twice), or stays alone when there is none; with ``count_units_once`` each line
+    counts once in ``quantity_sold`` instead. Reviews are reduced to (count, sum) per order
+    before the join, so the pairs are counted without being materialised.
     """
     per_order = valid_reviews(reviews).groupBy("order_id").agg(F.count(F.lit(1)).alias("_rn"),
                                                                 F.sum("score").alias("_rs"))
     joined = distinct_lines(lines).select("order_id", "product_id").join(per_order, "order_id", "left")
     per_product = joined.groupBy("product_id").agg(
-        F.sum(F.greatest(F.coalesce("_rn", F.lit(0)), F.lit(1))).alias("quantity_sold"),
+        (F.count(F.lit(1)) if count_units_once else F.sum(F.greatest(F.coalesce("_rn", F.lit(0)), F.lit(1))))
+        .alias("quantity_sold"),
         F.sum(F.coalesce("_rs", F.lit(0))).alias("_ssum"),
         F.sum(F.coalesce("_rn", F.lit(0))).alias("_scnt"))
     out = (per_product.join(products.select("product_id", "product_category_name"), "product_id", "left")

@@ -35,23 +35,23 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
     A line is split on '::' when it contains it, else on ','; fields are trimmed of all
     whitespace. Valid lines have at least four fields, non-empty ids, a plain decimal rating
-    and an integer epoch time. Narrow transformations only: no shuffle.
+    and an integer epoch time. Only narrow, code-generated expressions: no shuffle, and no
+    lambda functions, which would fall back to interpreted evaluation.
     """
     line = F.col("line")
     raw = F.when(line.contains("::"), F.split(line, "::")).otherwise(F.split(line, ","))
-    fields = F.transform(raw, lambda x: strip_ws(x))
-    f = [F.get(F.col("_f"), i) for i in range(4)]
+    f = [strip_ws(F.get(raw, i)) for i in range(4)]
+    epoch = f[3].try_cast("bigint")
     reason = (F.when(strip_ws(line) == "", F.lit("blank"))
               .when(F.lower(f[0]) == HEADER_FIRST_FIELD, F.lit("header"))
-              .when(F.size("_f") < 4, F.lit("short"))
+              .when(F.size(raw) < 4, F.lit("short"))
               .when((f[0] == "") | (f[1] == ""), F.lit("missing_id"))
               .when(~f[2].rlike(PLAIN_DECIMAL), F.lit("bad_rating"))
-              .when(~f[3].rlike(SIGNED_INTEGER) | f[3].try_cast("bigint").isNull(), F.lit("bad_timestamp")))
-    return (lines.withColumn("_f", fields)
-            .select("shard", "line_no", "line",
-                    f[0].alias("user_id"), f[1].alias("movie_id"),
-                    f[2].try_cast("double").alias("rating"), f[3].try_cast("bigint").alias("epoch_s"),
-                    reason.alias("reason")))
+              .when(~f[3].rlike(SIGNED_INTEGER) | epoch.isNull(), F.lit("bad_timestamp")))
+    return lines.select("shard", "line_no", "line",
+                        f[0].alias("user_id"), f[1].alias("movie_id"),
+                        f[2].try_cast("double").alias("rating"), epoch.alias("epoch_s"),
+                        reason.alias("reason"))
 
 
 def valid_ratings(lines: DataFrame) -> DataFrame:

@@ -165,6 +165,15 @@ s AS (SELECT user_id, epoch_s,
       FROM f)""")
     + """SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS session_start,
        make_timestamp(max(epoch_s) * 1000000) AS session_end, count(*) AS n_ratings FROM s GROUP BY user_id, sid""",
+    "similar_movies": _with(_RATINGS, """
+um AS (SELECT user_id, movie_id, avg(rating) AS r FROM valid GROUP BY user_id, movie_id),
+pr AS (SELECT x.movie_id, y.movie_id AS other_movie_id, count(*) AS n_common,
+              sum(x.r * y.r) / (sqrt(sum(x.r * x.r)) * sqrt(sum(y.r * y.r))) AS similarity
+       FROM um x JOIN um y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id
+       GROUP BY x.movie_id, y.movie_id HAVING count(*) >= 5),
+rk AS (SELECT *, row_number() OVER (PARTITION BY movie_id
+                                    ORDER BY similarity DESC NULLS LAST, n_common DESC, other_movie_id) AS rn FROM pr)""")
+    + "SELECT movie_id, other_movie_id, n_common, similarity FROM rk WHERE rn <= 10",
     "late_rating_lines": _with(_RATINGS, """
 m AS (SELECT *, max(epoch_s) OVER (PARTITION BY shard ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
               AS max_seen_epoch_s FROM valid)""")

@@ -14,33 +14,37 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CSV_NULL_MARKER = "\\N"
 
 
-def sink_report_text(df: DataFrame, path: str, line_col: str = "line", order: Sequence[str] | None = None) -> None:
-    """Write one report line per row as text files, replacing earlier output.
+def sink_report_text(df: DataFrame, path: str, line_col: str = "line", order: Sequence[str] | None = None,
+                     mode: str = "errorifexists") -> None:
+    """Write one report line per row as text files.
 
     With ``order`` the part files are written in that global order (a range-partitioned sort).
+    An existing folder is an error unless ``mode="overwrite"``.
     """
     out = df.select(F.col(line_col).alias("value"))
     if order:
         out = df.orderBy(*order).select(F.col(line_col).alias("value"))
-    out.write.mode("overwrite").text(path)
+    out.write.mode(mode).text(path)
 
 
-def sink_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write headerless separated part files, replacing earlier output."""
-    (df.write.mode("overwrite")
+def sink_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+    """Write headerless separated part files; an existing folder is an error unless ``mode="overwrite"``."""
+    (df.write.mode(mode)
      .options(sep=sep, header=False, timestampFormat=CSV_TIMESTAMP_FORMAT)
      .csv(path))
 
 
-def sink_csv_header(df: DataFrame, path: str, limit: int | None = None) -> None:
-    """Write quoted CSV with a header, replacing earlier output; ``limit`` caps the rows written.
+def sink_csv_header(df: DataFrame, path: str, limit: int | None = None, mode: str = "errorifexists") -> None:
+    """Write quoted CSV with a header; ``limit`` caps the rows written (for previews).
+
+    An existing folder is an error unless ``mode="overwrite"``.
 
     Fields keep their outer spaces, quotes and line breaks, and NULL (written as the marker
     ``\\N``) stays distinct from the empty string, so the files read back to the same rows
     with the table's schema via :func:`read_csv_header`.
     """
     out = df.limit(limit) if limit is not None else df
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
      .options(header=True, quote='"', escape='"', quoteAll=False, emptyValue='""', nullValue=CSV_NULL_MARKER,
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
               timestampFormat=CSV_TIMESTAMP_FORMAT, timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
