@@ -183,3 +183,9 @@ def commerce_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None
         same = (n_written == df.count() and back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty())
         rows.append((name, n_written, bool(same)))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, round_trip_ok boolean")
+
+
+def seller_monthly_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 10
+                           ) -> DataFrame:
+    """Top sellers of each purchase month by revenue, then distinct orders."""
+    return C.seller_monthly_ranking(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"), k)

@@ -161,3 +161,8 @@ def similar_movies(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """The ten most similar movies per movie by cosine similarity over common raters."""
     from tessera.plans.similarity import similar_movies as similar
     return similar(_valid(spark, base_dir), k, min_common)
+
+
+def duplicate_rating_groups(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid ratings that appear on more than one line, with how many lines and shards carry them."""
+    return R.duplicate_rating_groups(_valid(spark, base_dir))

@@ -306,7 +306,8 @@ def customer_segments(orders: DataFrame, lines: DataFrame, customers: DataFrame,
         F.sum(cents).alias("_cents"), F.count("order_value").alias("_valued"),
         F.min(PURCHASE_TS).alias("first_purchase"), F.max(PURCHASE_TS).alias("last_purchase"))
     period = calendar_days_between("last_purchase", "first_purchase") + 1
-    shaped = (grouped.withColumn("avg_order_value", half_up_ratio(F.col("_cents"), F.col("_valued")))
+    mean_cents = half_up_ratio(F.col("_cents"), F.col("_valued"), scale=0)
+    shaped = (grouped.withColumn("avg_order_value", mean_cents / 100.0)
               .withColumn("period_days", period.cast("int"))
               .withColumn("frequency", half_up_ratio(F.col("total_orders"), F.col("period_days"), 4)))
     n, v = F.col("total_orders"), F.col("avg_order_value")
@@ -389,3 +390,23 @@ def validation_report(orders: DataFrame, lines: DataFrame, reviews: DataFrame, p
 
     return (stacked("shop_orders", o_checks).unionByName(stacked("order_lines", l_checks))
             .unionByName(stacked("order_reviews", r_checks)).unionByName(stacked("customer_list", c_checks)))
+
+
+def seller_monthly_ranking(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` top sellers of each purchase month by revenue, then distinct orders.
+
+    Revenue is exact; ``seller_rank`` is 1 + the number of sellers of that month with more
+    revenue, or equal revenue and more orders (NULL revenue ranks last), so ties share a
+    rank and leave gaps, and every seller whose rank is at most ``k`` is kept. Lines are
+    summed per (month, seller) before ranking, and the rank filter lets Spark cut each
+    month's candidates before the shuffle.
+    """
+    ts = F.col(PURCHASE_TS)
+    o = distinct_orders(orders.select("order_id", PURCHASE_TS))
+    joined = distinct_lines(lines).join(o, "order_id")
+    per_seller = joined.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "seller_id").agg(
+        _money_out(F.sum(line_revenue(joined))).alias("total_revenue"),
+        F.count_distinct("order_id").alias("total_orders"))
+    w = Window.partitionBy("year", "month").orderBy(F.desc_nulls_last("total_revenue"), F.desc("total_orders"))
+    ranked = per_seller.withColumn("seller_rank", F.rank().over(w).cast("int"))
+    return ranked.filter(F.col("seller_rank") <= k)

@@ -365,18 +365,19 @@ def rater_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_se
     non-empty piece, taken from a small table with one row per piece. Session starts are
     then carried forward the same way, and the output groups by (user, session start).
     """
-    r = ratings.select("user_id", "epoch_s").withColumn("_b", F.floor(F.col("epoch_s") / bucket_seconds))
+    order = ["epoch_s", "shard", "line_no"]  # a total order, so every window pass sorts ties alike
+    r = ratings.select("user_id", *order).withColumn("_b", F.floor(F.col("epoch_s") / bucket_seconds))
     pieces = r.groupBy("user_id", "_b").agg(F.min("epoch_s").alias("_bmin"), F.max("epoch_s").alias("_bmax"))
     w_piece = Window.partitionBy("user_id").orderBy("_b")
     pieces = pieces.withColumn("_prev_max", F.lag("_bmax").over(w_piece))
 
-    w_in = Window.partitionBy("user_id", "_b").orderBy("epoch_s")
+    w_in = Window.partitionBy("user_id", "_b").orderBy(*order)
     marked = (r.withColumn("_prev", F.lag("epoch_s").over(w_in))
               .join(pieces.select("user_id", "_b", "_prev_max"), ["user_id", "_b"], "inner")
               .withColumn("_prev", F.coalesce("_prev", "_prev_max"))
               .withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("epoch_s") - F.col("_prev") > gap),
                                            F.col("epoch_s"))))
-    w_run = Window.partitionBy("user_id", "_b").orderBy("epoch_s").rowsBetween(Window.unboundedPreceding, 0)
+    w_run = Window.partitionBy("user_id", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     marked = marked.withColumn("_start_in", F.max("_start").over(w_run))
 
     last_start = marked.groupBy("user_id", "_b").agg(F.max("_start").alias("_last_start"))
@@ -388,3 +389,16 @@ def rater_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, bucket_se
                                                     F.count(F.lit(1)).alias("n_ratings"))
     return out.select("user_id", epoch_to_ntz("_s").alias("session_start"), epoch_to_ntz("_e").alias("session_end"),
                       "n_ratings")
+
+
+def duplicate_rating_groups(ratings: DataFrame) -> DataFrame:
+    """Valid ratings repeated exactly (same user, movie, rating and time) on more than one line.
+
+    One row per repeated (user_id, movie_id, rating, epoch_s): n_lines and n_shards. Every
+    rating analysis counts such repeats in full, so this audit shows how much of the feed
+    they are. A plain partial aggregation; a popular movie is combined map-side.
+    """
+    keys = ["user_id", "movie_id", "rating", "epoch_s"]
+    return (ratings.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("shard").alias("n_shards"))
+            .filter(F.col("n_lines") > 1))

@@ -174,6 +174,9 @@ pr AS (SELECT x.movie_id, y.movie_id AS other_movie_id, count(*) AS n_common,
 rk AS (SELECT *, row_number() OVER (PARTITION BY movie_id
                                     ORDER BY similarity DESC NULLS LAST, n_common DESC, other_movie_id) AS rn FROM pr)""")
     + "SELECT movie_id, other_movie_id, n_common, similarity FROM rk WHERE rn <= 10",
+    "duplicate_rating_groups": _with(_RATINGS)
+    + """SELECT user_id, movie_id, rating, epoch_s, count(*) AS n_lines, count(DISTINCT shard) AS n_shards
+FROM valid GROUP BY user_id, movie_id, rating, epoch_s HAVING count(*) > 1""",
     "late_rating_lines": _with(_RATINGS, """
 m AS (SELECT *, max(epoch_s) OVER (PARTITION BY shard ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
               AS max_seen_epoch_s FROM valid)""")
@@ -279,7 +282,7 @@ j AS (SELECT c.{key} AS k, c.country, o.order_id, o.order_purchase_timestamp AS
 g AS (SELECT k AS customer_id, country, count(DISTINCT order_id) AS total_orders,
              sum(CAST(val * 100 AS BIGINT)) AS cents, count(val) AS nv, min(ts) AS first_purchase,
              max(ts) AS last_purchase FROM (SELECT DISTINCT * FROM j) GROUP BY k, country),
-h AS (SELECT *, {_half_up('cents', 'nv')} AS avg_order_value,
+h AS (SELECT *, {_half_up('cents', 'nv', 0)} / 100.0 AS avg_order_value,
              {_days('last_purchase', 'first_purchase')} + 1 AS period_days FROM g)""") + f"""
 SELECT customer_id, country, total_orders, avg_order_value, first_purchase, last_purchase, period_days,
        {_half_up('total_orders', 'period_days', 4)} AS frequency,
@@ -412,6 +415,14 @@ UNION ALL SELECT 'order_reviews', 'bad_creation_date', count(*) FILTER (WHERE re
 UNION ALL SELECT 'customer_list', 'repeated_row',
   (SELECT count(*) FROM customer_list) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_list))
 UNION ALL SELECT 'customer_list', 'null_customer', count(*) FILTER (WHERE customer_trx_id IS NULL) FROM customer_list""",
+    "seller_monthly_ranking": _with(_DEDUP, f"""
+s AS (SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+             CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month, l.seller_id,
+             CAST(sum({_REV}) AS DOUBLE) AS total_revenue, count(DISTINCT l.order_id) AS total_orders
+      FROM l JOIN o ON l.order_id = o.order_id GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY total_revenue DESC NULLS LAST, total_orders DESC)
+                     AS INTEGER) AS seller_rank FROM s)""")
+    + "SELECT year, month, seller_id, total_revenue, total_orders, seller_rank FROM r WHERE seller_rank <= 10",
     "commerce_csv_export": """SELECT 'shop_orders' AS table_name, count(*) AS n_rows, true AS round_trip_ok FROM shop_orders
 UNION ALL SELECT 'customer_list', count(*), true FROM customer_list
 UNION ALL SELECT 'order_lines', count(*), true FROM order_lines
