@@ -30,6 +30,12 @@ REJECT_REASONS = ("blank", "header", "short", "missing_id", "bad_rating", "bad_t
 
 # --------------------------------------------------------------------------- parsing
 
+def _split_fields(line):
+    """The line split on '::' when it contains it, else on ','; the first four fields trimmed."""
+    raw = F.when(line.contains("::"), F.split(line, "::")).otherwise(F.split(line, ","))
+    return raw, [strip_ws(F.get(raw, i)) for i in range(4)]
+
+
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Split each raw line and attach the typed fields and the reason it is rejected (NULL if valid).
 
@@ -39,10 +45,11 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     lambda functions, which would fall back to interpreted evaluation.
     """
     line = F.col("line")
-    raw = F.when(line.contains("::"), F.split(line, "::")).otherwise(F.split(line, ","))
-    f = [strip_ws(F.get(raw, i)) for i in range(4)]
+    raw, f = _split_fields(line)
     epoch = f[3].try_cast("bigint")
-    reason = (F.when(strip_ws(line) == "", F.lit("blank"))
+    # A whitespace-only line has no separator, so it splits into one field that trims to nothing.
+    blank = (F.size(raw) == 1) & (f[0] == "")
+    reason = (F.when(blank, F.lit("blank"))
               .when(F.lower(f[0]) == HEADER_FIRST_FIELD, F.lit("header"))
               .when(F.size(raw) < 4, F.lit("short"))
               .when((f[0] == "") | (f[1] == ""), F.lit("missing_id"))
@@ -55,9 +62,19 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
-    """Typed ratings of every valid line: shard, line_no, user_id, movie_id, rating, epoch_s."""
-    return (classify_rating_lines(lines).filter(F.col("reason").isNull())
-            .select("shard", "line_no", "user_id", "movie_id", "rating", "epoch_s"))
+    """Typed ratings of every valid line: shard, line_no, user_id, movie_id, rating, epoch_s.
+
+    The same rules as :func:`classify_rating_lines`, written as one conjunction (no reason
+    is needed here), which compiles to a small filter. A header line fails the header test,
+    a blank or short line the field count.
+    """
+    line = F.col("line")
+    raw, f = _split_fields(line)
+    epoch = f[3].try_cast("bigint")
+    ok = ((F.size(raw) >= 4) & (f[0] != "") & (f[1] != "") & (F.lower(f[0]) != HEADER_FIRST_FIELD)
+          & f[2].rlike(PLAIN_DECIMAL) & f[3].rlike(SIGNED_INTEGER) & epoch.isNotNull())
+    return lines.filter(ok).select("shard", "line_no", f[0].alias("user_id"), f[1].alias("movie_id"),
+                                   f[2].try_cast("double").alias("rating"), epoch.alias("epoch_s"))
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
