@@ -28,9 +28,14 @@ def sink_report_text(df: DataFrame, path: str, line_col: str = "line", order: Se
 
 
 def sink_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
-    """Write headerless separated part files; an existing folder is an error unless ``mode="overwrite"``."""
+    """Write headerless separated part files; an existing folder is an error unless ``mode="overwrite"``.
+
+    NULL and the empty string are both written as an empty field, as plain separated text has
+    no way to tell them apart; fields holding the separator or a quote are quoted.
+    """
     (df.write.mode(mode)
-     .options(sep=sep, header=False, timestampFormat=CSV_TIMESTAMP_FORMAT)
+     .options(sep=sep, header=False, emptyValue="", nullValue="", timestampFormat=CSV_TIMESTAMP_FORMAT,
+              timestampNTZFormat=CSV_TIMESTAMP_FORMAT)
      .csv(path))
 
 
