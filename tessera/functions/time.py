@@ -37,8 +37,20 @@ def calendar_days_between(end: Column | str, start: Column | str) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
+# 'yyyy-MM-dd HH:mm' with optional ':ss'; groups: year, month, day, hour, minute, seconds.
+MINUTE_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$"
+
+
 def parse_minute_timestamp(text: Column | str) -> Column:
-    """Read 'yyyy-MM-dd HH:mm' or 'yyyy-MM-dd HH:mm:ss' as a zoneless timestamp, else NULL."""
+    """Read 'yyyy-MM-dd HH:mm' or 'yyyy-MM-dd HH:mm:ss' as a zoneless timestamp, else NULL.
+
+    The parts are taken with one pattern and assembled with ``try_make_timestamp_ntz``, so
+    the result does not depend on the session time zone and an impossible date or time
+    (such as February 30) gives NULL instead of an error.
+    """
     t = _col(text)
-    shaped = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$")
-    return F.when(shaped, F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm[:ss]")).cast("timestamp_ntz"))
+    part = [F.regexp_extract(t, MINUTE_TIMESTAMP, i) for i in range(1, 7)]
+    seconds = F.when(part[5] == "", F.lit(0)).otherwise(part[5].cast("int")).cast("decimal(8,6)")
+    made = F.try_make_timestamp_ntz(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
+                                    part[3].cast("int"), part[4].cast("int"), seconds)
+    return F.when(t.rlike(MINUTE_TIMESTAMP), made)
