@@ -13,35 +13,39 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.time import epoch_utc_date
 from tessera.plans.ratings import LATE_AFTER_SECONDS, classify_rating_lines, valid_ratings
-from tessera.streaming.store import VersionedTable, batch_log_writer, latest_per_key, read_batch_log, table_stream
+from tessera.streaming.store import VersionedTable, read_batch_log, table_stream
 
 
 def running_movie_stats(spark: SparkSession, lines_stream: DataFrame, work_dir: str) -> DataFrame:
     """Per-movie count and mean over a stream of raw rating lines; malformed lines go to a quarantine sink.
 
-    Two streaming queries share the source: rejected lines are appended to a Parquet file
-    sink (exactly once through its own log), and a stateful aggregation in update mode writes
-    changed movies to an update log keyed by micro-batch. Both keep checkpoints under
-    ``work_dir``; rerunning with the same folder resumes where they stopped. Returns the
-    current totals: one row per movie.
+    One streaming query reads the source once. For each micro-batch it writes the rejected
+    lines to ``quarantine/batch_id=<id>`` and the batch's per-movie (count, sum) to an update
+    log under the same batch id; a replayed batch overwrites its own partitions, so nothing
+    is lost or counted twice across a stop and restart (the checkpoint records the batches
+    done). Returns the totals over all batches: one row per movie.
     """
     classified = classify_rating_lines(lines_stream)
-    rejected = classified.filter(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason")
-    q1 = (rejected.writeStream.format("parquet").outputMode("append")
-          .option("path", os.path.join(work_dir, "quarantine"))
-          .option("checkpointLocation", os.path.join(work_dir, "checkpoints", "quarantine"))
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
-
-    valid = classified.filter(F.col("reason").isNull())
-    stats = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+    quarantine_dir = os.path.join(work_dir, "quarantine")
     log_dir = os.path.join(work_dir, "movie_stats_log")
-    q2 = (stats.writeStream.outputMode("update").foreachBatch(batch_log_writer(log_dir))
-          .option("checkpointLocation", os.path.join(work_dir, "checkpoints", "movie_stats"))
-          .trigger(availableNow=True).start())
-    q2.awaitTermination()
-    latest = latest_per_key(read_batch_log(spark, log_dir, stats.schema), ["movie_id"])
-    return latest.select("movie_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        (batch.filter(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason")
+         .write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}")))
+        (batch.filter(F.col("reason").isNull()).groupBy("movie_id")
+         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+         .write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}")))
+        batch.unpersist()
+
+    q = (classified.writeStream.outputMode("append").foreachBatch(write)
+         .option("checkpointLocation", os.path.join(work_dir, "checkpoints", "movie_stats"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    from pyspark.sql.types import _parse_datatype_string
+    partials = read_batch_log(spark, log_dir, _parse_datatype_string("movie_id string, n bigint, s double"))
+    return partials.groupBy("movie_id").agg(F.sum("n").alias("n_ratings"),
+                                            (F.sum("s") / F.sum("n")).alias("avg_rating"))
 
 
 LATE_OUTPUT_SCHEMA = ("shard string, line_no bigint, user_id string, movie_id string, rating double, "
