@@ -29,6 +29,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tessera", description="Run one analysis job over a folder of tables.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("--input", help="folder holding <table>.parquet inputs")

@@ -30,10 +30,12 @@ def bucketize(value: Column | str, upper_bounds: Sequence[int], labels: Sequence
 
 
 def age_band_four(age: Column | str) -> Column:
+    """Four bands: '0-18', '18-35', '35-50', '50+' (NULL stays NULL)."""
     return bucketize(age, FOUR_BAND_BOUNDS, FOUR_BAND_LABELS)
 
 
 def age_band_five(age: Column | str) -> Column:
+    """Five bands: '<18', '18-24', '25-34', '35-44', '45+' (NULL stays NULL)."""
     return bucketize(age, FIVE_BAND_BOUNDS, FIVE_BAND_LABELS)
 
 

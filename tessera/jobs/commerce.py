@@ -39,33 +39,40 @@ def commerce_table_profile(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def commerce_entity_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct orders, customer records (NULL counted once) and sellers; CSV with a header."""
     out = C.entity_counts(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "customer_list"),
                           _t(spark, base_dir, "order_lines"))
     return _csv(out, out_dir, "entity_counts")
 
 
 def orders_by_country_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct orders per customer country, most first; CSV with a header."""
     out = C.orders_by_country(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "customer_list"))
     return _csv(out, out_dir, "orders_by_country")
 
 
 def orders_by_month_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct orders per purchase year and month; CSV with a header."""
     return _csv(C.orders_by_month(_t(spark, base_dir, "shop_orders")), out_dir, "orders_by_month")
 
 
 def review_score_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Review rows whose score text has a whole part from 1 to 5, with that score."""
     return C.valid_reviews(_t(spark, base_dir, "order_reviews"))
 
 
 def review_score_mean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean of the valid review scores, half up to two decimals."""
     return C.review_score_mean(_t(spark, base_dir, "order_reviews"))
 
 
 def review_score_histogram(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of review rows per valid score."""
     return C.review_score_histogram(_t(spark, base_dir, "order_reviews"))
 
 
 def review_score_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Histogram of valid scores with the overall mean; mean and histogram as two CSV files."""
     reviews = _t(spark, base_dir, "order_reviews")
     if out_dir:
         sink_csv_header(C.review_score_mean(reviews), os.path.join(out_dir, "review_score_mean"))
@@ -74,11 +81,13 @@ def review_score_report(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def review_creation_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Creation times read from text (with or without seconds) and whole hours to the answer."""
     return C.review_creation_times(_t(spark, base_dir, "order_reviews"))
 
 
 def category_revenue_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, year: int = 2024
                             ) -> DataFrame:
+    """Exact revenue per product category for one purchase year; CSV with a header."""
     out = C.category_revenue(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
                              _t(spark, base_dir, "products"), year)
     return _csv(out, out_dir, "category_revenue")
@@ -86,6 +95,7 @@ def category_revenue_report(spark: SparkSession, base_dir: str, out_dir: str | N
 
 def product_sales_review_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, limit: int = 100
                                 ) -> DataFrame:
+    """Units sold and mean valid score per product, top products by units; CSV."""
     out = C.product_sales_reviews(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "order_reviews"),
                                   _t(spark, base_dir, "products"), limit)
     return _csv(out, out_dir, "product_sales_reviews")
@@ -93,6 +103,7 @@ def product_sales_review_report(spark: SparkSession, base_dir: str, out_dir: str
 
 def shipping_delay_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, limit: int = 100
                           ) -> DataFrame:
+    """Order lines handed to the carrier latest against their deadline; CSV."""
     out = C.shipping_delay(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"), limit)
     return _csv(out, out_dir, "shipping_delay")
 
@@ -100,6 +111,7 @@ def shipping_delay_report(spark: SparkSession, base_dir: str, out_dir: str | Non
 def customer_segment_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             key: str = "customer_trx_id", vip_orders: int = 5, frequent_orders: int = 3,
                             high_value: float = 200, limit: int | None = 200) -> DataFrame:
+    """Orders, mean value, span, frequency and rule segment per customer key; CSV."""
     out = C.customer_segments(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
                               _t(spark, base_dir, "customer_list"), key, vip_orders, frequent_orders, high_value,
                               limit)
@@ -113,52 +125,64 @@ def subscriber_segments(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def seller_ranking_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, limit: int = 200
                           ) -> DataFrame:
+    """Sellers ranked by exact revenue, then distinct orders; CSV with a header."""
     return _csv(C.seller_ranking(_t(spark, base_dir, "order_lines"), limit), out_dir, "seller_ranking")
 
 
 def category_monthly_revenue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines and exact revenue per product category and purchase month."""
     return C.category_monthly_revenue(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
                                       _t(spark, base_dir, "products"))
 
 
 def seller_delivery_performance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per seller, how often and how late lines reach the carrier after the deadline."""
     return C.seller_delivery_performance(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"))
 
 
 def country_monthly_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct orders per customer country and purchase month."""
     return C.country_monthly_orders(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "customer_list"))
 
 
 def order_fulfilment_times(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per order, calendar days from purchase to approval, carrier and delivery, and versus the estimate."""
     return C.order_fulfilment_times(_t(spark, base_dir, "shop_orders"))
 
 
 def monthly_delivery_stats(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per purchase month: delivered orders, late share and mean delivery days."""
     return C.monthly_delivery_stats(_t(spark, base_dir, "shop_orders"))
 
 
 def delivery_lateness_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean valid review score by days delivered after the estimate."""
     return C.delivery_lateness_scores(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_reviews"))
 
 
 def review_words_by_score(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Most frequent comment words for each valid review score."""
     return C.review_words_by_score(_t(spark, base_dir, "order_reviews"), k)
 
 
 def seller_category_revenue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines and exact revenue per seller and product category."""
     return C.seller_category_revenue(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "products"))
 
 
 def country_revenue_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct orders, persons and exact revenue per customer country."""
     return C.country_revenue_summary(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
                                      _t(spark, base_dir, "customer_list"))
 
 
 def order_status_monthly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct orders per purchase month and order status."""
     return C.order_status_monthly(_t(spark, base_dir, "shop_orders"))
 
 
 def commerce_validation_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows failing integrity checks across the commerce tables, every check listed."""
     return C.validation_report(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
                                _t(spark, base_dir, "order_reviews"), _t(spark, base_dir, "products"),
                                _t(spark, base_dir, "customer_list"))

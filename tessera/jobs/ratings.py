@@ -37,6 +37,7 @@ def rating_line_quarantine(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def movie_tags(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue as one row per movie and genre tag, titles kept whole."""
     return R.movie_tags(_t(spark, base_dir, "movies"))
 
 
@@ -54,10 +55,12 @@ def movie_rating_report(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def best_rated_movie(spark: SparkSession, base_dir: str, out_dir: str | None = None, min_count: int = 5
                      ) -> DataFrame:
+    """The single best movie by mean rating among movies with enough ratings."""
     return R.best_rated_movie(_valid(spark, base_dir), _t(spark, base_dir, "movies"), min_count)
 
 
 def genre_rating_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean and count per genre tag with report lines, ordered by tag; written as text."""
     out = R.genre_rating_report(_valid(spark, base_dir), _t(spark, base_dir, "movies"))
     if out_dir:
         sink_report_text(out, os.path.join(out_dir, "genre_rating_report"), order=["tag"])
@@ -65,6 +68,7 @@ def genre_rating_report(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def movie_gender_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Male and female means side by side per movie (0.0 when empty), with report lines."""
     out = R.movie_gender_report(_valid(spark, base_dir), _t(spark, base_dir, "raters"), _t(spark, base_dir, "movies"))
     if out_dir:
         sink_report_text(out, os.path.join(out_dir, "movie_gender_report"), order=["movie_id"])
@@ -72,6 +76,7 @@ def movie_gender_report(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def movie_age_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Means in four age bands side by side per movie ('NA' when empty), with report lines."""
     out = R.movie_age_report(_valid(spark, base_dir), _t(spark, base_dir, "raters"), _t(spark, base_dir, "movies"))
     if out_dir:
         sink_report_text(out, os.path.join(out_dir, "movie_age_report"), order=["movie_id"])
@@ -80,6 +85,7 @@ def movie_age_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def popular_movie_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None, min_count: int = 50
                           ) -> DataFrame:
+    """Catalogued movies with enough ratings, by mean descending."""
     out = R.popular_movie_ranking(_valid(spark, base_dir), _t(spark, base_dir, "movies"), min_count)
     if out_dir:
         sink_delimited(out, os.path.join(out_dir, "popular_movie_ranking"))
@@ -87,6 +93,7 @@ def popular_movie_ranking(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def genre_rating_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Genre tags by mean rating descending, each rating counted once per tag."""
     out = R.genre_rating_ranking(_valid(spark, base_dir), _t(spark, base_dir, "movies"))
     if out_dir:
         sink_delimited(out, os.path.join(out_dir, "genre_rating_ranking"))
@@ -94,6 +101,7 @@ def genre_rating_ranking(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def movie_gender_means(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating per movie and observed rater gender (long form)."""
     out = R.movie_gender_means(_valid(spark, base_dir), _t(spark, base_dir, "raters"))
     if out_dir:
         sink_delimited(out, os.path.join(out_dir, "movie_gender_means"))
@@ -101,6 +109,7 @@ def movie_gender_means(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def movie_age_group_means(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating per movie and five-band age group (long form)."""
     out = R.movie_age_group_means(_valid(spark, base_dir), _t(spark, base_dir, "raters"))
     if out_dir:
         sink_delimited(out, os.path.join(out_dir, "movie_age_group_means"))
@@ -108,6 +117,7 @@ def movie_age_group_means(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def occupation_rating_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating and count per rater occupation name."""
     out = R.occupation_rating_stats(_valid(spark, base_dir), _t(spark, base_dir, "raters"),
                                     _t(spark, base_dir, "occupations"))
     if out_dir:
@@ -116,6 +126,7 @@ def occupation_rating_report(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def yearly_rating_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating and count per UTC calendar year."""
     out = R.yearly_rating_stats(_valid(spark, base_dir))
     if out_dir:
         sink_delimited(out, os.path.join(out_dir, "yearly_rating_report"))
@@ -123,36 +134,44 @@ def yearly_rating_report(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def movie_rating_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One wide row per rated movie: counts, mean, distinct raters, gender means, years."""
     return R.movie_rating_profile(_valid(spark, base_dir), _t(spark, base_dir, "raters"), _t(spark, base_dir, "movies"))
 
 
 def genre_year_trend(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating and count per genre tag and UTC year."""
     return R.genre_year_trend(_valid(spark, base_dir), _t(spark, base_dir, "movies"))
 
 
 def occupation_genre_means(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating and count per occupation and genre tag."""
     return R.occupation_genre_means(_valid(spark, base_dir), _t(spark, base_dir, "raters"),
                                     _t(spark, base_dir, "occupations"), _t(spark, base_dir, "movies"))
 
 
 def demographic_genre_means(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating and count per gender, five-band age group and genre tag."""
     return R.demographic_genre_means(_valid(spark, base_dir), _t(spark, base_dir, "raters"),
                                      _t(spark, base_dir, "movies"))
 
 
 def rater_activity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per user: ratings, distinct movies, mean, first and last rating time."""
     return R.rater_activity(_valid(spark, base_dir))
 
 
 def movie_rating_histogram(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of ratings per movie and rating value."""
     return R.movie_rating_histogram(_valid(spark, base_dir))
 
 
 def rater_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = None, gap: int = 1800) -> DataFrame:
+    """Rating sessions per user: runs of ratings no more than ``gap`` seconds apart."""
     return R.rater_sessions(_valid(spark, base_dir), gap)
 
 
 def late_rating_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines more than a week behind the latest time already seen in their shard."""
     return R.late_rating_lines(_valid(spark, base_dir))
 
 

@@ -25,10 +25,12 @@ def _stop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stopword_list(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stop list cleaned of carriage returns, blanks and duplicates."""
     return T.clean_word_list(_stop(spark, base_dir))
 
 
 def review_token_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per non-stop token of each distinct annotation; written tab-separated."""
     out = T.review_token_table(_reviews(spark, base_dir), _stop(spark, base_dir))
     if out_dir:
         sink_delimited(out, os.path.join(out_dir, "review_token_table"))
@@ -37,14 +39,17 @@ def review_token_table(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def frequent_review_words(spark: SparkSession, base_dir: str, out_dir: str | None = None, threshold: int = 500
                           ) -> DataFrame:
+    """Non-stop words occurring more than ``threshold`` times over distinct reviews."""
     return T.frequent_words(_reviews(spark, base_dir), _stop(spark, base_dir), threshold)
 
 
 def review_category_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Annotation rows per review category, repeats included."""
     return T.label_counts(_reviews(spark, base_dir), "category")
 
 
 def review_aspect_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Annotation rows per review aspect, repeats included."""
     return T.label_counts(_reviews(spark, base_dir), "aspect")
 
 
@@ -60,11 +65,13 @@ def aspect_sentiment_report(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def top_aspect_by_sentiment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The most praised and the most criticised aspect by raw annotation count."""
     return T.top_aspect_by_sentiment(_reviews(spark, base_dir))
 
 
 def category_sentiment_top_words(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 5
                                  ) -> DataFrame:
+    """Top non-stop words per category for positive and for negative annotations."""
     out = T.category_sentiment_top_words(_reviews(spark, base_dir), _stop(spark, base_dir), k)
     if out_dir:
         for s in T.SENTIMENTS:
@@ -74,6 +81,7 @@ def category_sentiment_top_words(spark: SparkSession, base_dir: str, out_dir: st
 
 
 def category_top_words(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Top non-stop words per review category; written tab-separated."""
     out = T.category_top_words(_reviews(spark, base_dir), _stop(spark, base_dir), k)
     if out_dir:
         sink_delimited(out, os.path.join(out_dir, "category_top_words"))
@@ -81,15 +89,18 @@ def category_top_words(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def aspect_top_words(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Top non-stop words per review aspect."""
     return T.aspect_top_words(_reviews(spark, base_dir), _stop(spark, base_dir), k)
 
 
 def review_word_stats(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per word: total occurrences and distinct reviews using it."""
     return T.review_word_stats(_reviews(spark, base_dir), _stop(spark, base_dir))
 
 
 def review_word_label_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, threshold: int = 500
                              ) -> DataFrame:
+    """Frequent words, category counts and aspect counts as one report; three folders."""
     out = T.review_word_label_report(_reviews(spark, base_dir), _stop(spark, base_dir), threshold)
     if out_dir:
         for report in ("frequent_word", "category", "aspect"):
@@ -99,8 +110,10 @@ def review_word_label_report(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def category_sentiment_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Positive, negative and all annotation rows per category."""
     return T.category_sentiment_counts(_reviews(spark, base_dir))
 
 
 def review_annotation_checks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of repeated, incomplete, unlabelled and decomposed annotation rows."""
     return T.annotation_checks(_reviews(spark, base_dir))

@@ -29,10 +29,12 @@ PURCHASE_TS = "order_purchase_timestamp"
 # --------------------------------------------------------------------------- shared pieces
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
+    """Orders without identical repeated rows, hash-partitioned on order_id."""
     return dedup_on(orders, "order_id")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Order lines without identical repeated rows, hash-partitioned on order_id."""
     return dedup_on(lines, "order_id")
 
 
@@ -93,6 +95,7 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
 
 
 def country_monthly_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct orders per customer country and purchase month."""
     ts = F.col(PURCHASE_TS)
     joined = (orders.select("order_id", "customer_trx_id", PURCHASE_TS)
               .join(customer_countries(customers), "customer_trx_id"))
@@ -101,6 +104,7 @@ def country_monthly_orders(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def order_status_monthly(orders: DataFrame) -> DataFrame:
+    """Distinct orders per purchase month and order status."""
     ts = F.col(PURCHASE_TS)
     return orders.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "order_status").agg(
         F.count_distinct("order_id").alias("total_orders"))
@@ -115,6 +119,7 @@ def review_score_mean(reviews: DataFrame) -> DataFrame:
 
 
 def review_score_histogram(reviews: DataFrame) -> DataFrame:
+    """Number of review rows per valid score."""
     return (valid_reviews(reviews).groupBy("score").agg(F.count(F.lit(1)).alias("n_reviews"))
             .orderBy("score"))
 
@@ -240,6 +245,7 @@ def shipping_delay(orders: DataFrame, lines: DataFrame, limit: int | None = 100)
 
 
 def seller_delivery_performance(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per seller, how often and how late lines reach the carrier after the deadline."""
     p = shipping_pairs(orders, lines)
     d = F.col("delay_days")
     return p.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_lines"), F.count(F.when(d > 0, 1)).alias("n_late"),
@@ -259,6 +265,7 @@ def order_fulfilment_times(orders: DataFrame) -> DataFrame:
 
 
 def monthly_delivery_stats(orders: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, late share and mean delivery days."""
     o = orders.distinct()
     ts = F.col(PURCHASE_TS)
     deliver = calendar_days_between("order_delivered_customer_date", ts)

@@ -219,6 +219,7 @@ def movie_gender_wide(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
 
 
 def movie_gender_report(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
+    """Male and female means side by side per movie (0.0 when empty), with report lines."""
     wide = movie_gender_wide(ratings, raters, movies, fill=0.0)
     line = F.concat(F.col("title"), F.lit(" Male: "), two_decimals(F.col("male_avg")),
                     F.lit(", Female: "), two_decimals(F.col("female_avg")))
@@ -244,6 +245,7 @@ def movie_age_wide(ratings: DataFrame, raters: DataFrame, movies: DataFrame) ->
 
 
 def movie_age_report(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
+    """Means in four age bands side by side per movie ('NA' when empty), with report lines."""
     wide = movie_age_wide(ratings, raters, movies)
     parts: list[Column] = [F.col("title")]
     for band, name in AGE_WIDE_COLUMNS:

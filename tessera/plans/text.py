@@ -42,6 +42,7 @@ def explode_tokens(df: DataFrame, text_col: str = "review", keep: Sequence[str]
 
 
 def non_stop_tokens(df: DataFrame, stopwords: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per token of ``review`` that is not on the stop list, keeping ``keep``."""
     return remove_listed(explode_tokens(df, "review", keep), clean_word_list(stopwords), "word")
 
 
@@ -129,6 +130,7 @@ def aspect_sentiment_counts(reviews: DataFrame, sentiments: Sequence[str] = SENT
 
 
 def top_aspect_by_sentiment(reviews: DataFrame, sentiments: Sequence[str] = SENTIMENTS) -> DataFrame:
+    """The most praised and the most criticised aspect by raw annotation count."""
     return (aspect_sentiment_counts(reviews, sentiments).filter("is_top")
             .select("sentiment", "aspect", "total"))
 

@@ -15,6 +15,7 @@ COMMERCE_TABLES = ("shop_orders", "customer_list", "order_lines", "order_reviews
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where the table ``name`` lives below ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

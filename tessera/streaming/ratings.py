@@ -154,4 +154,5 @@ def merge_one_shard(table: VersionedTable, partials: DataFrame, shard: str) -> b
 
 
 def stream_rating_lines(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rating-line table read as a file stream."""
     return table_stream(spark, base_dir, "rating_lines", max_files_per_trigger)

@@ -18,6 +18,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
