@@ -1,7 +1,7 @@
 """Movie-rating analyses over raw rating lines, the movie catalogue, raters and occupations.
 
-Raw lines are parsed once by :func:`classify_rating_lines`; every analysis starts from the
-valid rows (:func:`valid_ratings`). Per-movie work is aggregated *before* joining the
+Every analysis starts from the valid rows of the raw lines (:func:`valid_ratings`);
+:func:`classify_rating_lines` gives each rejected line its reason for the quarantine. Per-movie work is aggregated *before* joining the
 catalogue, so the join sees one row per movie even when a single movie holds a large share
 of all ratings; genre work aggregates per movie, joins the (movie, tag) list and
 re-aggregates, so a rating weighs once for each tag of its movie.
@@ -17,7 +17,7 @@ from tessera.functions.format import two_decimals, two_decimals_or_na
 from tessera.functions.numeric import PLAIN_DECIMAL, SIGNED_INTEGER
 from tessera.functions.text import strip_ws, upper_code
 from tessera.functions.time import epoch_to_ntz, epoch_utc_date, epoch_utc_year
-from tessera.operators.joins import bounded_broadcast
+from tessera.operators.joins import bounded_broadcast, join_default_label
 from tessera.operators.ranking import argmax_row
 from tessera.operators.scans import prefix_max_before
 
@@ -111,9 +111,8 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per rated movie: title ('Unknown Movie' if uncatalogued), unrounded mean and count."""
     per_movie = ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"),
                                                  F.count(F.lit(1)).alias("n_ratings"))
-    joined = per_movie.join(catalogue_titles(movies), "movie_id", "left")
-    return joined.select("movie_id", F.coalesce("title", F.lit(UNKNOWN_MOVIE)).alias("title"),
-                         "avg_rating", "n_ratings")
+    joined = join_default_label(per_movie, catalogue_titles(movies), "movie_id", "title", UNKNOWN_MOVIE)
+    return joined.select("movie_id", "title", "avg_rating", "n_ratings")
 
 
 def movie_rating_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -213,9 +212,8 @@ def movie_gender_wide(ratings: DataFrame, raters: DataFrame, movies: DataFrame,
         F.avg(F.when(F.col("gender") == "F", F.col("rating"))).alias("female_avg"))
     if fill is not None:
         per_movie = per_movie.fillna(fill, ["male_avg", "female_avg"])
-    joined = per_movie.join(catalogue_titles(movies), "movie_id", "left")
-    return joined.select("movie_id", F.coalesce("title", F.lit(UNKNOWN_MOVIE)).alias("title"),
-                         "male_avg", "female_avg")
+    joined = join_default_label(per_movie, catalogue_titles(movies), "movie_id", "title", UNKNOWN_MOVIE)
+    return joined.select("movie_id", "title", "male_avg", "female_avg")
 
 
 def movie_gender_report(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
@@ -239,9 +237,8 @@ def movie_age_wide(ratings: DataFrame, raters: DataFrame, movies: DataFrame) ->
     counted = ratings.join(banded, "user_id", "inner")
     per_movie = counted.groupBy("movie_id").agg(
         *[F.avg(F.when(F.col("band") == band, F.col("rating"))).alias(name) for band, name in AGE_WIDE_COLUMNS])
-    joined = per_movie.join(catalogue_titles(movies), "movie_id", "left")
-    return joined.select("movie_id", F.coalesce("title", F.lit(UNKNOWN_MOVIE)).alias("title"),
-                         *[name for _, name in AGE_WIDE_COLUMNS])
+    joined = join_default_label(per_movie, catalogue_titles(movies), "movie_id", "title", UNKNOWN_MOVIE)
+    return joined.select("movie_id", "title", *[name for _, name in AGE_WIDE_COLUMNS])
 
 
 def movie_age_report(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
@@ -334,9 +331,8 @@ def movie_rating_profile(ratings: DataFrame, raters: DataFrame, movies: DataFram
         F.avg(F.when(gender == "M", F.col("rating"))).alias("male_avg"),
         F.avg(F.when(gender == "F", F.col("rating"))).alias("female_avg"),
         F.min("epoch_s").alias("_first"), F.max("epoch_s").alias("_last"))
-    titled = per_movie.join(catalogue_titles(movies), "movie_id", "left")
-    return titled.select("movie_id", F.coalesce("title", F.lit(UNKNOWN_MOVIE)).alias("title"),
-                         "n_ratings", "avg_rating", "n_raters", "male_avg", "female_avg",
+    titled = join_default_label(per_movie, catalogue_titles(movies), "movie_id", "title", UNKNOWN_MOVIE)
+    return titled.select("movie_id", "title", "n_ratings", "avg_rating", "n_raters", "male_avg", "female_avg",
                          epoch_utc_year("_first").alias("first_year"), epoch_utc_year("_last").alias("last_year"))
 
 

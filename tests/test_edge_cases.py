@@ -1,4 +1,7 @@
-"""Hand-made rows for the tricky semantics: parsing, bands, ties, rounding, NULLs, fan-out, time."""
+"""Hand-made rows for the tricky semantics: parsing, bands, ties, rounding, NULLs, fan-out, time.
+
+Every row here is made up for the tests, including the deliberately malformed rating lines.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +29,7 @@ def lines_df(spark, texts):
 
 
 def test_rating_lines_dirty(spark):
+    # Made-up, deliberately malformed lines: header, blank, short, bad number, both separators.
     raw = lines_df(spark, ["UserID,MovieID,Rating,Timestamp", "   ", "1,2", "1,2,x,0", "1::2::4.0::0",
                            "1, 2, 3.0, 0", " 3 ,\t4,\t4.5\r,7 \r", ",5,4,1", "7,8,4,2020-01-01", "userid::a::b::c"])
     got = {r["line_no"]: r["reason"] for r in R.classify_rating_lines(raw).collect()}
