@@ -70,3 +70,11 @@ def test_union_metrics(spark):
     two = spark.range(5).agg(F.count(F.lit(1)))
     got = sorted(tuple(r) for r in union_metrics({"a": one, "b": two}).collect())
     assert got == [("a", 3), ("b", 5)]
+
+
+def test_dense_ids_are_a_permutation(spark):
+    from tessera.operators.ids import dense_ids
+    values = spark.createDataFrame([(f"v{i % 37}",) for i in range(500)], "v string").repartition(5)
+    ids = dense_ids(values, "v", "i").collect()
+    assert sorted(r["i"] for r in ids) == list(range(37))
+    assert len({r["v"] for r in ids}) == 37
