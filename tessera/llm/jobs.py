@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.archives import read_records, write_archives
 from tessera.llm.decontamination import benchmark_hits, covered
 from tessera.llm.language import fit_languages, identify_language
 from tessera.llm.lines import without_repeated_lines
+from tessera.llm.resampling import fit_ngram_models, gumbel_top_k, importance_weights
+from tessera.llm.suffix_tree import fit_suffix_tree, score_texts
+from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 
@@ -38,3 +42,38 @@ def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the lines that three or more of them share, as a digest of the kept text."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is kept out of the training."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = _fold(7) == 2
+    tree, counts = fit_suffix_tree(docs.where(~held_out))
+    return score_texts(docs, tree, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
+
+
+def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents sampled for their likeness to good, harmless text.
+
+    Classes are good and harmless, poor, and toxic text. As many documents are drawn as the
+    share of the first class among the labelled ones suggests.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where("quality is not null and toxic is not null")
+    kind = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
+    sizes = dict(map(tuple, labels.groupBy(kind).count().collect()))
+    shares = [sizes.get(i, 0) / max(1, sum(sizes.values())) for i in range(3)]
+    models = fit_ngram_models(docs.join(labels, "doc_id"), kind, 3)
+    weighted = importance_weights(docs, models, shares).drop("text")
+    return gumbel_top_k(weighted, round(shares[0] * docs.count()))
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as web archives in the shared folder, and read every record back."""
+    pages = read_table(spark, base_dir, "pages")
+    records = read_records(write_archives(pages, new_work_dir(spark, "page-archives")))
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast(kind).alias("refers_to"))
