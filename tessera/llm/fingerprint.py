@@ -74,8 +74,8 @@ def likeness(a: Column, b: Column) -> Column:
 
     Two empty fingerprints are alike, an empty and another one are not.
     """
-    same = F.size(F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)),
-                           lambda i: F.substring(a, 2 * i + 1, 2) == F.substring(b, 2 * i + 1, 2))) / BINS
+    same = _let(F.struct(F.unhex(a).alias("a"), F.unhex(b).alias("b")), lambda x: F.size(F.filter(
+        F.sequence(F.lit(1), F.lit(BINS)), lambda i: F.substring(x["a"], i, 1) == F.substring(x["b"], i, 1)))) / BINS
     chance = 1 / 256
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(
         F.greatest(F.lit(0.0), (same - chance) / (1 - chance)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tessera.llm.archives import read_records, write_archives
 from tessera.llm.decontamination import benchmark_hits, covered
 from tessera.llm.language import fit_languages, identify_language
 from tessera.llm.lines import without_repeated_lines
+from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from tessera.llm.repeated_passages import repeated_passages
 from tessera.llm.resampling import fit_ngram_models, gumbel_top_k, importance_weights
 from tessera.llm.suffix_tree import fit_suffix_tree, score_texts
 from tessera.session import new_work_dir
@@ -77,3 +82,25 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     return records.select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, directly or through others."""
+    return near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle=4, percent=85)
+
+
+def repeated_passage_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents hold, or one document holds again."""
+    return repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def piece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as ids of subword pieces, and whether decoding gives its text back.
+
+    The model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = decode_pieces(encode_pieces(docs, pieces), pieces)
+    return encoded.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces",
+                          (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
