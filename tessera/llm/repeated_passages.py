@@ -103,11 +103,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     seeds = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_seeds, f"id {kind}, at int")
     seeded = rows.join(seeds.groupBy(F.col("id").alias("seeded")).agg(F.collect_set("at").alias("seeds")), F.col("id") == F.col("seeded"))
     windows = saved(seeded.select("id", "text", "seeds").mapInArrow(_windows, f"passage bigint, id {kind}, at int"), "passages")
-    repeated = windows.groupBy("passage").agg(
-        F.min("id").alias("source"), F.min(F.struct("id", "at")).alias("low"), F.max(F.struct("id", "at")).alias("high")).where(
+    place = F.xxhash64("id", "at")
+    repeated = windows.groupBy("passage").agg(F.min("id").alias("source"), F.min(place).alias("low"), F.max(place).alias("high")).where(
         "low != high").select("passage", "source")
-    found = windows.join(repeated, "passage").select("id", "source", "at").distinct()
-    run = F.col("at") - F.row_number().over(Window.partitionBy("id", "source").orderBy("at"))
+    found = windows.join(repeated, "passage").select("id", "source", "at")
+    run = F.col("at") - F.dense_rank().over(Window.partitionBy("id", "source").orderBy("at"))
     return found.withColumn("run", run).groupBy("id", "source", "run").agg(
         F.min("at").alias("start_word"), (F.max("at") - F.min("at") + PASSAGE).alias("n_words")).select(
         F.col("id").alias(doc_id), "start_word", "n_words", F.col("source").alias("source_id"))
