@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import _parse_datatype_string
 
 from tessera.streaming.store import VersionedTable, batch_log_writer, latest_per_key, read_batch_log
 
@@ -47,24 +47,14 @@ def keep_latest_reviews(rows: DataFrame) -> DataFrame:
     return best.select("order_id", "_b.review_id", "_b.review_score", "_b.review_answer_timestamp")
 
 
-def upsert_latest_reviews(spark: SparkSession, reviews: DataFrame, store_dir: str, n_batches: int = 4
-                          ) -> DataFrame:
-    """Merge review rows batch by batch into a stored table keyed by order_id.
+def upsert_latest_reviews(spark: SparkSession, reviews: DataFrame, store_dir: str) -> DataFrame:
+    """Merge review rows into a stored table keyed by order_id.
 
-    Rows are cut into ``n_batches`` by a hash of the review id; each batch is merged with
-    the stored table by :func:`keep_latest_reviews` and recorded in the table's ledger, so a
-    rerun skips merged batches and re-merging rows changes nothing.
+    :func:`keep_latest_reviews` decides between stored and new rows, so reviews may arrive in any
+    order and any number of runs, and merging the same rows again changes nothing.
     """
-    from pyspark.sql.types import _parse_datatype_string
-    schema: StructType = _parse_datatype_string(REVIEW_KEEP_SCHEMA)
-    table = VersionedTable(spark, store_dir, schema)
+    table = VersionedTable(spark, store_dir, _parse_datatype_string(REVIEW_KEEP_SCHEMA))
     rows = reviews.select("order_id", "review_id", "review_score",
                           F.col("review_answer_timestamp").cast("timestamp_ntz").alias("review_answer_timestamp"))
-    bucket = F.pmod(F.xxhash64("review_id"), F.lit(n_batches))
-    for b in range(n_batches):
-        item = f"batch-{b:04d}-of-{n_batches:04d}"
-        if item in {i for i, _ in table.ledger()}:
-            continue
-        merged = keep_latest_reviews(table.read().unionByName(rows.filter(bucket == b)))
-        table.commit(merged, item)
+    table.commit(keep_latest_reviews(table.read().unionByName(rows)), "reviews")
     return table.read()

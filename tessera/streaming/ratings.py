@@ -13,6 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.time import epoch_utc_date
 from tessera.plans.ratings import LATE_AFTER_SECONDS, classify_rating_lines, valid_ratings
+from tessera.session import checkpointed
 from tessera.streaming.store import VersionedTable, read_batch_log, table_stream
 
 
@@ -128,7 +129,7 @@ def merge_shards(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataF
     from pyspark.sql.types import _parse_datatype_string
     table = VersionedTable(spark, store_dir, _parse_datatype_string(MOVIE_TOTALS_SCHEMA))
     partials = (valid_ratings(lines).groupBy("shard", "movie_id")
-                .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")).checkpoint())
+                .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")).transform(checkpointed))
     shards = sorted(r[0] for r in partials.select("shard").distinct().collect())
     for shard in shards:
         merge_one_shard(table, partials, shard)
@@ -153,6 +154,6 @@ def merge_one_shard(table: VersionedTable, partials: DataFrame, shard: str) -> b
     return True
 
 
-def stream_rating_lines(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_rating_lines(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """The rating-line table read as a file stream."""
     return table_stream(spark, base_dir, "rating_lines", max_files_per_trigger)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -25,17 +25,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` as a file stream; new files in that folder arrive as new batches.
 
-    A single-file table is streamed from ``base_dir`` with a file-name filter.
+    A single-file table is streamed from ``base_dir`` with a file-name filter. Files count however old
+    they are (by default Spark passes over those a week older than the newest), and a micro-batch
+    takes ``max_files_per_trigger`` files at most, so a stop repeats no more than that.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (spark.readStream.schema(schema).option("maxFileAge", "36500d")
+              .option("maxFilesPerTrigger", max_files_per_trigger))
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
@@ -51,13 +51,12 @@ def batch_log_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batch_log(spark: SparkSession, log_dir: str, schema: StructType | None = None) -> DataFrame:
-    """All batches of an update log, with their ``batch_id``; empty (with ``schema``) if nothing was written."""
+def read_batch_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame:
+    """All finished batches of an update log, with their ``batch_id``; empty if there are none."""
+    logged = StructType([*schema.fields, StructField("batch_id", IntegerType())])
     if path_exists(spark, log_dir):
-        return spark.read.parquet(log_dir)
-    if schema is None:
-        raise FileNotFoundError(log_dir)
-    return spark.createDataFrame([], schema.add("batch_id", "int"))
+        return spark.read.schema(logged).parquet(log_dir)
+    return spark.createDataFrame([], logged)
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,7 +84,8 @@ class VersionedTable:
         """(item, version) pairs merged so far; one row per merge, a short list."""
         if not path_exists(self.spark, self._ledger_dir()):
             return []
-        return [(r["item"], r["version"]) for r in self.spark.read.parquet(self._ledger_dir()).collect()]
+        return [(r["item"], r["version"]) for r in self.spark.read.schema("item string, version int").parquet(
+            self._ledger_dir()).collect()]
 
     def current_version(self) -> int:
         return max((v for _, v in self.ledger()), default=0)

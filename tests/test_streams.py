@@ -93,12 +93,37 @@ def test_monthly_orders_ignore_repeats_across_batches(spark, sf001, tmp_path):
     assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
 
 
-def test_latest_review_upsert_is_order_free(spark, sf001, tmp_path):
+def test_latest_review_upsert_takes_later_rows_in_any_order(spark, sf001, tmp_path):
     reviews = read_table(spark, sf001, "order_reviews")
-    a = SC.upsert_latest_reviews(spark, reviews, str(tmp_path / "a"), n_batches=3)
-    b = SC.upsert_latest_reviews(spark, reviews, str(tmp_path / "b"), n_batches=1)
-    again = SC.upsert_latest_reviews(spark, reviews.unionByName(reviews), str(tmp_path / "a"), n_batches=3)
-    assert as_multiset(a.collect()) == as_multiset(b.collect()) == as_multiset(again.collect())
+    half = F.pmod(F.xxhash64("review_id"), F.lit(2)) == 0
+    once = as_multiset(SC.upsert_latest_reviews(spark, reviews, str(tmp_path / "a")).collect())
+    assert sum(once.values()) == reviews.select("order_id").distinct().count()
+    SC.upsert_latest_reviews(spark, reviews.filter(half), str(tmp_path / "b"))
+    assert as_multiset(SC.upsert_latest_reviews(spark, reviews.filter(~half), str(tmp_path / "b")).collect()) == once
+    again = SC.upsert_latest_reviews(spark, reviews.unionByName(reviews), str(tmp_path / "b"))
+    assert as_multiset(again.collect()) == once
+
+
+def test_stream_reads_files_older_than_those_seen(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "rating_lines")
+    folder, work = tmp_path / "rating_lines.parquet", str(tmp_path / "work")
+    first = F.col("line_no") % 2 == 0
+    lines.filter(first).coalesce(1).write.parquet(str(folder))
+    SR.running_movie_stats(spark, SR.stream_rating_lines(spark, str(tmp_path)), work)
+    seen = set(folder.glob("*.parquet"))
+    lines.filter(~first).coalesce(1).write.mode("append").parquet(str(folder))
+    for new in set(folder.glob("*.parquet")) - seen:
+        month_ago = new.stat().st_mtime - 30 * 86400
+        os.utime(new, (month_ago, month_ago))
+    got = SR.running_movie_stats(spark, SR.stream_rating_lines(spark, str(tmp_path)), work)
+    assert got.agg(F.sum("n_ratings")).first()[0] == R.valid_ratings(lines).count()
+
+
+def test_shard_merge_goes_on_after_a_half_written_ledger_entry(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "rating_lines").filter("line_no < 500")
+    os.makedirs(tmp_path / "b" / "ledger" / "v=000001" / "_temporary")
+    expected = SR.merge_shards(spark, lines, str(tmp_path / "a"))
+    assert as_multiset(SR.merge_shards(spark, lines, str(tmp_path / "b")).collect()) == as_multiset(expected.collect())
 
 
 def test_word_count_stream_equals_token_table(spark, sf001, tmp_path):
