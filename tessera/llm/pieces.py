@@ -2,8 +2,9 @@
 
 A word's lattice has an edge for every substring that is a piece. Unigram models take the path
 with the best sum of scores (Viterbi). Byte-pair models apply merges in the order of their scores, which
-another path would not reproduce: one pass over the edges by falling score joins two neighbours
-wherever an edge spans just them. That is exact as long as every piece encodes to itself.
+another path would not reproduce: the best edge that spans just two neighbours joins them, again
+and again. For long words, one pass over all edges by falling score gives the same in linear time,
+as every piece encodes to itself.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPACE = "▁"
 #: No piece goes on from another character to a space, so text can be cut before spaces.
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _CACHED_WORDS = 200_000
+_LONG_WORD = 100
+_ROWS = 200
 
 
 @dataclass
@@ -33,8 +36,25 @@ class Pieces:
     merges: bool
     longest: int
 
+    def parts(self, word: str) -> list[str]:
+        """The pieces of ``word``; a character without a piece stands alone."""
+        if not self.merges or len(word) > _LONG_WORD:
+            return [word[i:j] for i, j in self.path(word)]
+        score, never = self.scores.get, -np.inf
+        parts = list(word)
+        joined = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) > never:
+            i = joined.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i:
+                joined[i - 1] = score(parts[i - 1] + parts[i], never)
+            if i < len(joined):
+                joined[i] = score(parts[i] + parts[i + 1], never)
+        return parts
+
     def path(self, word: str) -> list[tuple[int, int]]:
-        """Start and end of each piece of ``word``; a character without a piece stands alone."""
+        """Start and end of each piece of ``word``, from all edges of its lattice."""
         edges = [(self.scores[part], i, j) for i in range(len(word)) for j in range(i + 1, min(len(word), i + self.longest) + 1)
                  if (part := word[i:j]) in self.scores]
         return self._merged(edges, len(word)) if self.merges else self._best(edges, len(word))
@@ -65,9 +85,9 @@ class Pieces:
     def word_ids(self, word: str) -> list[int]:
         """Ids of one word; a character without a piece becomes its UTF-8 bytes."""
         out: list[int] = []
-        for i, j in self.path(word):
-            known = self.ids.get(word[i:j])
-            out += [known] if known is not None else [self.bytes[b] for b in word[i:j].encode()]
+        for part in self.parts(word):
+            known = self.ids.get(part)
+            out += [known] if known is not None else [self.bytes[b] for b in part.encode()]
         return out
 
     def encode(self, text: str | None, cache: dict[str, list[int]]) -> np.ndarray:
@@ -80,8 +100,8 @@ class Pieces:
             out += ids
         return np.array(out, np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        parts = [self.texts[i] for i in ids.tolist()]
+    def decode(self, ids: list[int]) -> str:
+        parts = [self.texts[i] for i in ids]
         if any(isinstance(p, int) for p in parts):
             text = b"".join(bytes([p]) if isinstance(p, int) else p.encode() for p in parts).decode("utf-8", "replace")
         else:
@@ -109,27 +129,39 @@ def load_pieces(path: str, merges: bool = True) -> Pieces:
     return Pieces(ids, scores, codes, texts, merges, max(map(len, ids)))
 
 
+def _with_column(docs: DataFrame, source: str, name: str, kind: str, make) -> DataFrame:
+    """``docs`` with the column ``name``, made by ``make(values)`` for a few hundred rows at a time."""
+    places = {c: i for i, c in enumerate(docs.columns)}
+    kept = [c for c in places if c != name]
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache: dict[str, list[int]] = {}
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS):
+                rows = batch.slice(first, _ROWS)
+                yield pa.RecordBatch.from_arrays([*(rows.column(places[c]) for c in kept), make(rows.column(places[source]), cache)],
+                                                 [*kept, name])
+
+    return docs.mapInArrow(convert, T.StructType([*(docs.schema[c] for c in kept), T.StructField(name, T.DataType.fromDDL(kind))]))
+
+
 def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
     """``docs`` with ``pieces``, the ids of the whole text; NULL and empty texts have none.
 
-    Each distinct word of a task is encoded once, as far as its cache holds them.
+    Each distinct word of a task is encoded once, as far as its cache holds them. A column of that
+    name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache: dict[str, list[int]] = {}
-        for texts in batches:
-            yield pd.Series([shared.value.encode(t, cache) for t in texts])
-    return docs.withColumn("pieces", encoded(text))
+    def encoded(texts: pa.Array, cache: dict[str, list[int]]) -> pa.Array:
+        return pa.array([shared.value.encode(t, cache) for t in texts.to_pylist()], pa.list_(pa.int32()))
+    return _with_column(docs, text, "pieces", "array<int>", encoded)
 
 
 def decode_pieces(docs: DataFrame, pieces: Pieces, column: str = "pieces") -> DataFrame:
-    """``docs`` with ``decoded``, the text that the ids of ``column`` stand for."""
+    """``docs`` with ``decoded``, the text that the ids of ``column`` stand for; NULL has an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([shared.value.decode(np.asarray(x)) for x in ids], dtype=object)
-    return docs.withColumn("decoded", decoded(F.coalesce(column, F.expr("cast(array() as array<int>)"))))
+    def decoded(ids: pa.Array, _: dict) -> pa.Array:
+        return pa.array([shared.value.decode(x or []) for x in ids.to_pylist()], pa.string())
+    return _with_column(docs, column, "decoded", "string", decoded)
