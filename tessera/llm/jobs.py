@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tessera.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from tessera.llm.repeated_passages import repeated_passages
 from tessera.llm.resampling import fit_ngram_models, gumbel_top_k, importance_weights
 from tessera.llm.suffix_tree import fit_suffix_tree, score_texts
+from tessera.llm.tables import saved
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -62,17 +64,18 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents sampled for their likeness to good, harmless text.
 
-    Classes are good and harmless, poor, and toxic text. As many documents are drawn as the
-    share of the first class among the labelled ones suggests.
+    Classes are good and harmless, poor, and toxic text. As many documents are drawn as are more
+    likely than not to belong to the first class.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").where("quality is not null and toxic is not null")
     kind = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
     sizes = dict(map(tuple, labels.groupBy(kind).count().collect()))
     shares = [sizes.get(i, 0) / max(1, sum(sizes.values())) for i in range(3)]
-    models = fit_ngram_models(docs.join(labels, "doc_id"), kind, 3)
-    weighted = importance_weights(docs, models, shares).drop("text")
-    return gumbel_top_k(weighted, round(shares[0] * docs.count()))
+    models = fit_ngram_models(docs, labels, kind, 3)
+    weighted = saved(importance_weights(docs, models, shares).drop("text"), "importance-weights")
+    likely = F.col("log_weight") + math.log(max(shares[0], 1e-9)) > math.log(0.5)
+    return gumbel_top_k(weighted, weighted.where(likely).count())
 
 
 def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,21 +42,22 @@ def _counts(classes: int, longest: int, size: int):
     return scan
 
 
-def fit_ngram_models(labelled: DataFrame, kind: Column, classes: int, doc_id: str = "doc_id", text: str = "text",
+def fit_ngram_models(docs: DataFrame, labels: DataFrame, kind: Column, classes: int, doc_id: str = "doc_id", text: str = "text",
                      rows_per_class: int = 5000, longest: int = 1, size: int = 1 << 16) -> np.ndarray:
-    """Log shares of ``size`` buckets in each class, one row a class; ``kind`` numbers the classes from 0.
+    """Log shares of ``size`` buckets in each class, one row a class; ``kind`` numbers the classes of ``labels`` from 0.
 
-    Fitted on about ``rows_per_class`` texts of each class, picked by a hash of the id. Rows
-    without a class are ignored; a class without rows gets equal shares.
+    Fitted on about ``rows_per_class`` texts of each class, picked by a hash of the id, so the list of
+    picked ids is small enough to broadcast. Labels without a class are ignored; a class without
+    texts gets equal shares.
     """
-    rows = labelled.select(kind.cast("bigint").alias("kind"), F.col(text).alias("text"), F.col(doc_id).alias("id")).where(
-        F.col("kind").isNotNull())
+    rows = labels.select(F.col(doc_id).alias("id"), kind.cast("bigint").alias("kind")).where("id is not null and kind is not null")
     sizes = {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
     total = np.zeros((classes, size))
     if sizes:
         rates = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(1e6 * min(1, rows_per_class / n)))])
         sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(rates, F.col("kind")))
-        found = sample.select("kind", "text").mapInArrow(_counts(classes, longest, size), "place bigint, n bigint").groupBy(
+        texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
+        found = texts.select("kind", "text").mapInArrow(_counts(classes, longest, size), "place bigint, n bigint").groupBy(
             "place").agg(F.sum("n").alias("n")).toPandas()
         np.put(total, found["place"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
     total += 0.5

@@ -10,7 +10,7 @@ def test_held_out_texts_of_the_target_are_chosen(documents, rng):
     # Two made-up classes: ordinary words, and the same with some words of their own.
     texts = [prose(rng, 80, 300) + " junk spam" * (i % 2) * 3 for i in range(400)]
     docs = documents(texts, log_weight=0.0)
-    models = fit_ngram_models(docs.where("doc_id < 200"), F.col("doc_id") % 2, 2)
+    models = fit_ngram_models(docs, docs.where("doc_id < 200"), F.col("doc_id") % 2, 2)
     chosen = gumbel_top_k(importance_weights(docs.where("doc_id >= 200"), models, [0.5, 0.5]), 90).collect()
     assert len(chosen) == 90 and sum(r["doc_id"] % 2 == 0 for r in chosen) >= 86
 
@@ -23,7 +23,7 @@ def test_sampling_is_in_proportion_to_the_weights(spark):
 
 
 def test_odd_texts_ties_and_empty_tables(documents):
-    models = fit_ngram_models(documents([]), F.lit(0), 2)
+    models = fit_ngram_models(documents([]), documents([]), F.lit(0), 2)
     docs = importance_weights(documents(ODD_TEXTS), models, [0.5, 0.5])
     assert all(abs(r["log_weight"]) < 1e-6 for r in docs.collect())
     assert gumbel_top_k(docs, 5).count() == 5
