@@ -47,7 +47,8 @@ def fit_ngram_models(docs: DataFrame, labels: DataFrame, kind: Column, classes:
     """Log shares of ``size`` buckets in each class, one row a class; ``kind`` numbers the classes of ``labels`` from 0.
 
     Fitted on about ``rows_per_class`` texts of each class, picked by a hash of the id, so the list of
-    picked ids is small enough to broadcast. Labels without a class are ignored; a class without
+    picked ids is small enough to broadcast. Buckets in which a class differs from the first one by less
+    than chance or a factor of four take the first one's share; else such differences add up in long texts. Labels without a class are ignored; a class without
     texts gets equal shares.
     """
     rows = labels.select(F.col(doc_id).alias("id"), kind.cast("bigint").alias("kind")).where("id is not null and kind is not null")
@@ -61,7 +62,11 @@ def fit_ngram_models(docs: DataFrame, labels: DataFrame, kind: Column, classes:
             "place").agg(F.sum("n").alias("n")).toPandas()
         np.put(total, found["place"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
     total += 0.5
-    return np.log(total / total.sum(axis=1, keepdims=True))
+    shares = total / total.sum(axis=1, keepdims=True)
+    expected = shares[0] * total.sum(axis=1, keepdims=True)
+    chance = (np.abs(total - expected) < 5 * np.sqrt(expected + 1)) | (np.abs(np.log(total / expected)) < np.log(4))
+    shares = np.where(chance, shares[0], shares)
+    return np.log(shares / shares.sum(axis=1, keepdims=True))
 
 
 def importance_weights(docs: DataFrame, models: np.ndarray, shares: list[float], text: str = "text",
