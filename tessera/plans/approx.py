@@ -8,6 +8,8 @@ a key holding a large share of rows costs one small sketch per partition.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,13 @@ def category_revenue_sample(lines: DataFrame, products: DataFrame, fraction: flo
                             ) -> DataFrame:
     """Revenue per category estimated from a Bernoulli sample of distinct order lines.
 
-    Each line is kept independently with probability ``fraction``; the kept revenue is
-    scaled by ``1 / fraction``. ``n_sampled`` is the number of kept lines.
+    Each line is kept with probability ``fraction`` by a seeded hash of the whole row; the kept revenue is
+    scaled by ``1 / fraction``. ``n_sampled`` is the number of kept lines. Repeated rows share a hash,
+    so only the sample has to be shuffled to drop them.
     """
-    sampled = lines.distinct().sample(withReplacement=False, fraction=fraction, seed=seed)
+    seed = secrets.randbits(62) if seed is None else seed
+    place = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), *lines.columns), F.lit(1 << 30))
+    sampled = lines.where(place < int(fraction * (1 << 30))).distinct()
     per_product = sampled.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"),
                                                     F.sum(C.line_revenue(sampled)).alias("_rev"))
     cats = per_product.join(products.select("product_id", "product_category_name"), "product_id", "left")

@@ -85,3 +85,10 @@ def test_sample_estimate_is_unbiased_in_scale(spark, sf001):
         # With half the lines kept, the estimate of a large category stays near the exact sum.
         if n_lines[cat] >= 200:
             assert math.isclose(r["est_revenue"], exact[cat], rel_tol=0.25)
+
+
+def test_sample_counts_repeated_lines_once(spark, sf001):
+    lines, products = read_table(spark, sf001, "order_lines"), read_table(spark, sf001, "products")
+    once = A.category_revenue_sample(lines, products, fraction=0.3, seed=5).collect()
+    again = A.category_revenue_sample(lines.union(lines), products, fraction=0.3, seed=5).collect()
+    assert once and sorted(map(str, once)) == sorted(map(str, again))
