@@ -23,18 +23,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def plain_decimal(text: Column | str) -> Column:
-    """The text as a double when it is a plain decimal number, else NULL."""
-    t = _col(text)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
-
-
-def signed_integer(text: Column | str) -> Column:
-    """The text as a bigint when it is an optionally signed integer that fits, else NULL."""
-    t = _col(text)
-    return F.when(t.rlike(SIGNED_INTEGER), t.try_cast("bigint"))
-
-
 def whole_part_score(text: Column | str, lo: int = 1, hi: int = 5) -> Column:
     """Integer score from text such as ' 5', '4.0' or '5.9' (fraction cut off), NULL unless in [lo, hi].
 
@@ -63,8 +51,3 @@ def half_up_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     bottom = den.cast("bigint") * 2
     quotient = ((top - F.pmod(top, bottom)) / bottom).cast("bigint")
     return F.when(den > 0, quotient / F.lit(float(factor)))
-
-
-def half_up_double(value: Column, scale: int = 2) -> Column:
-    """Round a double half up at ``scale`` decimals, reading it as its shortest decimal form."""
-    return F.round(value, scale)

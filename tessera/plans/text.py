@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import tokens
 from tessera.operators.joins import remove_listed
 from tessera.operators.ranking import top_k_per_group
+from tessera.operators.scans import stack_columns
 
 SENTIMENTS = ("negative", "positive")
 
@@ -172,6 +173,4 @@ def annotation_checks(reviews: DataFrame, is_nfc: Column | None = None) -> DataF
         weighted(s.isNull() | ~s.isin(*SENTIMENTS)).alias("other_sentiment"),
         weighted(F.col("review").isNotNull() & ~nfc).alias("decomposed_text"))
     names = ["repeated_row", "null_review", "null_category", "null_aspect", "other_sentiment", "decomposed_text"]
-    stacked = totals.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("n_rows"))
-                                                for c in names])).alias("_c"))
-    return stacked.select("_c.check_name", "_c.n_rows")
+    return stack_columns(totals, names, "check_name", "n_rows")
