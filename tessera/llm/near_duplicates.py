@@ -3,9 +3,10 @@
 A sketch deals a document's shingles to chunks and keeps the XOR of the hashes in each. A shingle
 that only one of two documents has changes one chunk, so no more chunks differ than shingles do.
 Sizes are cut into bands, and each band has enough chunks that any two documents similar enough
-share one that is not empty. Documents that share chunks, directly or through others, are
-candidates. They are compared in blocks, first by the Hamming distance of one-bit sketches, a
-lower bound of the number of differing shingles, then exactly.
+share one that is not empty. More exactly, a similar document shares all filled chunks but as many as
+shingles may differ, so documents that share fewer with all others together are ruled out. The rest
+that share chunks, directly or through others, are candidates. They are compared in blocks, first by
+the Hamming distance of one-bit sketches, a lower bound of the number of differing shingles, then exactly.
 
 Copies with equal sets take part once. Within a group only links that join two parts are emitted.
 """
@@ -25,6 +26,8 @@ from tessera.llm.components import connected_components
 from tessera.llm.tables import hash_filter, may_hold, saved
 
 BLOCK = 1024
+#: Chunks of a sketch for each shingle that may differ.
+SPARE = 1.08
 _BITS = 2048
 
 
@@ -49,22 +52,22 @@ def _sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> list[np.ndarra
             for i, (n, b) in enumerate(zip(size, begin, strict=True))]
 
 
-def _chunks(items: np.ndarray, band: int, differing: int) -> np.ndarray:
-    """One key for each chunk that is not empty, and for all chunks where those are too few."""
-    n = int(differing * 1.08) + 4
+def _chunks(items: np.ndarray, band: int, differing: int) -> tuple[np.ndarray, int]:
+    """Keys of the chunks that are not empty, or of all where those are too few; how many a similar text shares."""
+    n = int(differing * SPARE) + 4
     place = (arrays.mix(items + np.uint64(band)) % np.uint64(n)).astype(np.int64)
     order = np.argsort(place)
     filled, starts = np.unique(place[order], return_index=True)
     keys = np.zeros(n, np.uint64)
     keys[filled] = np.bitwise_xor.reduceat(items[order], starts)
     keys = arrays.mix(arrays.mix(keys + np.uint64(band)) + np.arange(n, dtype=np.uint64))
-    return keys[filled] if len(filled) > differing else keys
+    return (keys[filled], len(filled) - differing) if len(filled) > differing else (keys, 1)
 
 
 def _sketches(shingle: int, percent: int):
     """Task function: per text its number of shingles, a hash of the set, and the keys of its bands."""
     firsts, differing = _bands(percent)
-    band_type = pa.list_(pa.struct([("place", pa.int64()), ("keys", pa.list_(pa.int64()))]))
+    band_type = pa.list_(pa.struct([("place", pa.int64()), ("need", pa.int32()), ("keys", pa.list_(pa.int64()))]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,8 +79,9 @@ def _sketches(shingle: int, percent: int):
                     used = [] if not len(items) else [own] + [own + 1] * int(100 * len(items) >= percent * firsts[own + 1])
                     sizes.append(len(items))
                     codes.append(int(code.view(np.int64)[0]))
-                    bands.append([{"place": int(arrays.mix(code + np.uint64(b)).view(np.int64)[0]),
-                                   "keys": _chunks(items, b, int(differing[b])).view(np.int64)} for b in used])
+                    bands.append([{"place": int(arrays.mix(code + np.uint64(b)).view(np.int64)[0]), "need": need,
+                                   "keys": keys.view(np.int64)}
+                                  for b in used for keys, need in [_chunks(items, b, int(differing[b]))]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()),
                      pa.array(bands, band_type)], ["id", "n_shingles", "code", "bands"])
@@ -98,25 +102,37 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([lists.flatten(), kept.column(0).take(pc.list_parent_indices(lists))], ["key", "place"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the rows of equal keys, which arrive sorted, to the first of them in the task.
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted ``(key, place)`` rows, the distinct ones whose key the row before or after has as well.
 
-    A run at either end of the task may go on in the next one, so it is also returned with its key.
+    The first and last row of a task stay in any case, since their neighbours may be in other tasks.
     """
-    last_key = head = None
+    last_key = last_place = np.zeros(0, np.int64)
+    matched = True
     for batch in batches:
-        key, place = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        key, place = np.r_[last_key, np.asarray(batch.column(0))], np.r_[last_place, np.asarray(batch.column(1))]
         if not len(key):
             continue
-        new = np.r_[last_key is None or key[0] != last_key, key[1:] != key[:-1]]
-        heads = np.r_[place[0] if new[0] else head, place[new][1:] if new[0] else place[new]]
-        first = heads[np.cumsum(new) - int(new[0])]
-        linked = first != place
-        ends = [0] * (last_key is None) + [len(key) - 1]
-        last_key, head = key[-1], first[-1]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[place[linked], place[ends]]), pa.array(np.r_[first[linked], first[ends]]),
-             pa.array([None] * int(linked.sum()) + key[ends].tolist(), pa.int64())], ["a", "b", "key"])
+        new = np.r_[True, (key[1:] != key[:-1]) | (place[1:] != place[:-1])]
+        key, place = key[new], place[new]
+        same = key[1:] == key[:-1]
+        kept = np.r_[matched, same] | np.r_[same, False]
+        matched, last_key, last_place = bool(kept[-1]), key[-1:], place[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][kept[:-1]]), pa.array(place[:-1][kept[:-1]])], ["key", "place"])
+    yield pa.RecordBatch.from_arrays([pa.array(last_key), pa.array(last_place)], ["key", "place"])
+
+
+def _shared(keys: DataFrame, needs: DataFrame) -> DataFrame:
+    """``(key, place, head)`` rows of keys that several places share, ``head`` being the smallest of them.
+
+    A place that shares fewer keys than it needs has no similar one and is left out.
+    """
+    rows = saved(keys.repartitionByRange("key", "place").sortWithinPartitions("key", "place").mapInArrow(
+        _repeated, "key bigint, place bigint"), "shared-keys")
+    enough = rows.groupBy("place").agg(F.count("*").alias("n")).join(needs, "place").where("n >= need").select("place")
+    rows = saved(rows.join(enough, "place"), "shared-keys")
+    heads = rows.groupBy("key").agg(F.min("place").alias("head"), F.max("place").alias("last")).where("head != last")
+    return rows.join(heads.select("key", "head"), "key")
 
 
 def _compare(percent: int):
@@ -161,16 +177,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
     sets = saved(rows.mapInArrow(_sketches(shingle, percent), "id bigint, n_shingles bigint, code bigint, "
-                                 "bands array<struct<place: bigint, keys: array<bigint>>>"), "sketches")
+                                 "bands array<struct<place: bigint, need: int, keys: array<bigint>>>"), "sketches")
     classes = saved(sets.where("n_shingles > 0").groupBy("code").agg(F.min("id").alias("first")), "copies")
 
     banded = sets.select(F.explode("bands").alias("b"), "code")
     keys = saved(banded.select("b.place", "b.keys").mapInArrow(_keys, "key bigint, place bigint"), "sketch-keys")
-    shared = saved(keys.repartitionByRange("key", "place").sortWithinPartitions("key", "place").mapInArrow(
-        _neighbours, "a bigint, b bigint, key bigint"), "shared-keys")
-    ends = shared.where("key is not null")
-    across = ends.join(ends.groupBy("key").agg(F.min("b").alias("least")), "key").select("b", "least")
-    clusters = connected_components(shared.select("a", "b").union(across))
+    needs = banded.groupBy("b.place").agg(F.min("b.need").alias("need"))
+    clusters = connected_components(_shared(keys, needs).select(F.col("place").alias("a"), F.col("head").alias("b")))
 
     members = banded.select("b.place", "code").distinct().join(clusters, F.col("place") == F.col("node")).join(
         classes, "code").select(F.col("first").alias("id"), F.col("component").alias("cluster"))
