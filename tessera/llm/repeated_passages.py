@@ -1,6 +1,6 @@
 """Long passages that occur more than once, by a sparse suffix array.
 
-Only suffixes at minimisers are kept: positions whose 8-word hash is the smallest of 18 in a row.
+Only suffixes at minimisers are kept: positions whose 8-word hash is the smallest of 26 in a row.
 Equal passages select equal positions. Suffixes are sorted by their first 25 words, and one that
 agrees there with a neighbour is a seed. Around the seeds, all windows of 50 words are compared
 exactly, which extends matches to both sides.
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import arrays
-from tessera.llm.tables import saved
+from tessera.llm.tables import hash_filter, may_hold, saved
 
 PASSAGE = 50
 HEAD = 25
 GRAM = 8
-SPREAD = HEAD - GRAM + 1
+#: A passage has this many places where a head can start, and one of them is kept.
+SPREAD = PASSAGE - HEAD + 1
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(passage, id, at)`` of the 50-word windows that hold the head of a seed."""
+    """``(id, passage, at)`` of the 50-word windows that hold the head of a seed."""
     for batch in batches:
         seeds = batch.column(2)
         for first, data, offsets in arrays.text_slices(batch.column(1)):
@@ -84,8 +85,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chosen = np.cumsum(wanted)[at] > 0
             at, passages = at[chosen], passages[chosen]
             yield pa.RecordBatch.from_arrays(
-                [arrays.signed(passages), batch.column(0).take(pa.array(first + rows[at])),
-                 pa.array((at - begin[rows[at]]).astype(np.int32))], ["passage", "id", "at"])
+                [batch.column(0).take(pa.array(first + rows[at])), arrays.signed(passages),
+                 pa.array((at - begin[rows[at]]).astype(np.int32))], ["id", "passage", "at"])
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,11 +102,20 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     suffixes = rows.mapInArrow(_suffixes, f"head bigint, id {kind}, at int")
     order = ["head", "id", "at"]
     seeds = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_seeds, f"id {kind}, at int")
-    seeded = rows.join(seeds.groupBy(F.col("id").alias("seeded")).agg(F.collect_set("at").alias("seeds")), F.col("id") == F.col("seeded"))
-    windows = saved(seeded.select("id", "text", "seeds").mapInArrow(_windows, f"passage bigint, id {kind}, at int"), "passages")
-    place = F.xxhash64("id", "at")
-    repeated = windows.groupBy("passage").agg(F.min("id").alias("source"), F.min(place).alias("low"), F.max(place).alias("high")).where(
-        "low != high").select("passage", "source")
+    seeds = saved(seeds.groupBy(F.col("id").alias("seeded")).agg(F.collect_set("at").alias("seeds")), "seeds")
+    wanted = hash_filter(seeds, F.xxhash64("seeded"))
+
+    def seeded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = may_hold(wanted, np.asarray(batch.column(2)).view(np.uint64))
+            yield batch.select(["id", "text"]).filter(pa.array(held))
+
+    texts = rows.withColumn("h", F.xxhash64("id")).mapInArrow(seeded_texts, f"id {kind}, text string")
+    windows = texts.join(seeds, F.col("id") == F.col("seeded")).select("id", "text", "seeds").mapInArrow(
+        _windows, f"id {kind}, passage bigint, at int")
+    repeated = windows.groupBy("passage").agg(
+        F.min("id").alias("source"), F.max("id").alias("last"), F.min("at").alias("low"), F.max("at").alias("high")).where(
+        "source != last or low != high").select("passage", "source")
     found = windows.join(repeated, "passage").select("id", "source", "at")
     run = F.col("at") - F.dense_rank().over(Window.partitionBy("id", "source").orderBy("at"))
     return found.withColumn("run", run).groupBy("id", "source", "run").agg(
