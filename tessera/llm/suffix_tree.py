@@ -6,15 +6,18 @@ scored by the longest kept context before it. Distributions are discounted, and
 discount frees goes to the words not listed for the context, in the proportions of the
 suffix, so every state sums to one.
 
-The tree holds contexts and successors above fixed shares of the corpus, which bounds its
-size at any input. Counts of all other words stay in a table and are joined to the texts
-that need them; as such words are rare, no join key is hot.
+Every run of words seen a fixed number of times takes part, so the tree grows with the corpus.
+It is a table of weights: what a listed run changes in the score of its last word, and what a
+kept context changes for the word behind it. The score of a text is the sum of the weights
+of its runs. The weights of frequent runs are broadcast, in bounded number; the others are joined
+to the texts that need them, and as such runs are rare, no join key is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import arrays
-from tessera.llm.tables import saved
+from tessera.llm.tables import hash_filter, may_hold, saved
 
 #: The token that closes every text.
 END = np.uint64(0x5DEECE66D)
@@ -41,38 +44,22 @@ def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     return arrays.mix(context * np.uint64(0x9E3779B97F4A7C15) + token)
 
 
-@dataclass
-class Level:
-    """The kept contexts of one length; ``pairs`` packs the places of a context and a successor."""
-    contexts: np.ndarray
-    rest: np.ndarray
-    pairs: np.ndarray
-    scores: np.ndarray
-
-    def refine(self, contexts: np.ndarray, tokens: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Scores of ``tokens`` after ``contexts``, given those after the next shorter kept context."""
-        at = _find(self.contexts, contexts)
-        if not len(self.contexts):
-            return scores
-        pair = np.where((at >= 0) & (tokens >= 0), _find(self.pairs, (at << 32) + tokens), -1)
-        rest = scores + np.where(at >= 0, self.rest[at], 0)
-        return np.where(pair >= 0, self.scores[pair] if len(self.pairs) else 0, rest)
-
-
 @dataclass
 class SuffixTree:
-    """``tokens`` and ``counts`` of frequent words, kept contexts by length, and the corpus totals."""
-    tokens: np.ndarray
+    """The corpus totals, the weights of frequent runs by sorted ``keys``, and a filter of all runs with weights.
+
+    ``counts`` is 0 for runs of several words. ``own`` is what a run changes for its last word, and
+    ``rest`` what it changes for the next one. A single word changes the score of an unseen word, ``unseen``.
+    """
+    keys: np.ndarray
     counts: np.ndarray
+    own: np.ndarray
+    rest: np.ndarray
+    known: np.ndarray
     total: int
     distinct: int
-    discount: float
-    levels: list[Level] = field(default_factory=list)
-
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        """log10 share of words seen ``counts`` times; 0 stands for all unseen words together."""
-        unseen = max(self.discount * self.distinct, 1e-9) if self.total else 1.0
-        return np.log10(np.where(counts > 0, counts - self.discount, unseen) / max(1, self.total))
+    unseen: float
+    depth: int
 
 
 def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,146 +70,162 @@ def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.insert(rows, at, texts), np.insert(hashes, at, END)
 
 
-def _contexts(rows: np.ndarray, tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For lengths 1 to ``depth``: places of the tokens that have such a context, and its hash."""
-    context = tokens
-    for n in range(1, depth + 1):
+def _runs(rows: np.ndarray, tokens: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths 1 to ``longest``: the hash of the run that starts at each token, and whether one text holds it."""
+    keys = tokens
+    for n in range(1, longest + 1):
         if n > 1:
-            context = _longer(context[:-1], tokens[n - 1:])
-        at = np.flatnonzero(rows[n:] == rows[:len(rows) - n]) if len(rows) > n else np.zeros(0, np.int64)
-        yield at + n, context[at]
-
+            keys = _longer(keys[:-1], tokens[n - 1:])
+        yield keys, rows[n - 1:] == rows[:len(keys)]
 
-def _summed(keys: list[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["token", "n"])
 
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _summed([_stream(data, offsets)[1].view(np.int64)
-                       for _, data, offsets in arrays.text_slices(batch.column(0))])
+def _count_runs(length: int, shorter: np.ndarray | None):
+    """Task function: counts of the runs of one length whose two shorter runs the filter may hold."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for _, data, offsets in arrays.text_slices(batch.column(0)):
+                *before, (keys, whole) = _runs(*_stream(data, offsets), length)
+                if before:
+                    often = may_hold(shorter, before[-1][0])
+                    whole = whole & often[:-1] & often[1:]
+                found.append(keys[whole])
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([arrays.signed(keys), pa.array(n)], ["key", "n"])
+    return scan
 
 
-def _count_successors(frequent: np.ndarray, contexts: np.ndarray, depth: int):
-    """Task function: how often each frequent token follows each of the contexts of one length."""
+def _link_runs(filters: list[np.ndarray]):
+    """Task function: the runs of two and more words that the filters may hold, without their last and first word."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = []
+            found = [[] for _ in filters]
             for _, data, offsets in arrays.text_slices(batch.column(0)):
-                rows, tokens = _stream(data, offsets)
-                *_, (at, context) = _contexts(rows, tokens, depth)
-                state = _find(contexts, context)
-                at, state = at[state >= 0], state[state >= 0]
-                token = _find(frequent, tokens[at])
-                keys.append(((state << 32) + token)[token >= 0])
-            yield _summed(keys)
+                runs = list(_runs(*_stream(data, offsets), len(filters) + 1))
+                for out, held, (shorter, _), (keys, whole) in zip(found, filters, runs, runs[1:], strict=False):
+                    at = np.flatnonzero(whole)
+                    at = at[may_hold(held, keys[at])]
+                    at = at[np.unique(keys[at], return_index=True)[1]]
+                    out.append(np.stack([keys[at], shorter[at], shorter[at + 1]]))
+            for length, out in enumerate(found, 2):
+                if out:
+                    links = np.concatenate(out, axis=1)
+                    links = links[:, np.unique(links[0], return_index=True)[1]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(links.shape[1], length, np.int32)), *map(arrays.signed, links)],
+                                                     ["length", "key", "context", "suffix"])
     return scan
 
 
-def _level(tree: SuffixTree, history: np.ndarray, totals: np.ndarray, pairs: np.ndarray, n: np.ndarray) -> Level:
-    """Keep the contexts that pass the test. ``history`` has the tokens of each context as columns."""
-    state, token = pairs >> 32, pairs & 0xFFFFFFFF
-    parent = tree.root(tree.counts[token])
-    for length, level in enumerate(tree.levels, 1):
-        context = history[state, -length]
-        for i in range(length - 1, 0, -1):
-            context = _longer(context, history[state, -i])
-        parent = level.refine(context, token, parent)
-    size = len(totals)
-    share, expected = n / totals[state], 10 ** parent
-    left = 1 - np.bincount(state, share, size)
-    left_expected = np.maximum(1 - np.bincount(state, expected, size), 1e-9)
-    gain = np.bincount(state, share * np.log(share / expected), size) + np.where(
-        left > 1e-9, left * np.log(np.maximum(left, 1e-9) / left_expected), 0)
-    kept = totals * gain > 0.5 * np.bincount(state, minlength=size) * np.log(np.maximum(totals, 2))
-    discounted = (n - 0.5) / totals[state]
-    rest = np.log10((1 - np.bincount(state, discounted, size)) / left_expected)
-    place = np.cumsum(kept) - 1
-    used = kept[state]
-    context = history[:, 0]
-    for i in range(1, history.shape[1]):
-        context = _longer(context, history[:, i])
-    return Level(context[kept], rest[kept], (place[state[used]] << 32) + token[used], np.log10(discounted[used]))
-
-
-def fit_suffix_tree(texts: DataFrame, text: str = "text", depth: int = 3, context_share: float = 1e-4,
-                    successor_share: float = 2e-3) -> tuple[SuffixTree, DataFrame]:
-    """Learn a tree from all rows of ``texts``; also returns the table ``(token, n)`` of all counts.
-
-    A context has at least ``context_share`` of all tokens before it, and is listed with
-    successors down to ``successor_share`` of such a context, so there are at most ``1 / context_share``
-    contexts of each length and ``1 / (context_share * successor_share)`` pairs.
+def _filter(rows: DataFrame) -> np.ndarray:
+    """A filter of the keys of ``rows`` with 32 bits or more for each, up to 32 MB."""
+    return hash_filter(rows, "key", 1 << min(28, max(16, (32 * rows.count()).bit_length())))
+
+
+def _level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the contexts of one length that pass the test.
+
+    ``runs`` has ``key``, ``n``, ``context`` and ``suffix``; ``shorter`` has ``key``, ``n`` and ``score`` of the
+    runs that are one word shorter. Returns the runs with their ``score`` and their weight ``own``, which is
+    NULL if the context is not kept, and the kept contexts with their weight ``rest``.
+    """
+    rows = saved(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("score").alias("parent")), "suffix").join(
+        shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").drop("suffix"), "tree-runs")
+    share, expected = F.col("n") / F.col("total"), F.pow(F.lit(10.0), "parent")
+    sums = rows.groupBy("context", "total").agg(
+        F.count("*").alias("size"), (1 - F.sum(share)).alias("left"), F.greatest(1 - F.sum(expected), F.lit(1e-9)).alias("left_expected"),
+        F.sum(share * F.log(share / expected)).alias("gain"), F.sum((F.col("n") - 0.5) / F.col("total")).alias("listed"))
+    gain = F.col("gain") + F.when(F.col("left") > 1e-9, F.col("left") * F.log(F.col("left") / F.col("left_expected"))).otherwise(0)
+    kept = saved(sums.where(F.col("total") * gain > 0.5 * F.col("size") * F.log(F.greatest("total", F.lit(2)))).select(
+        "context", "total", F.log10((1 - F.col("listed")) / F.col("left_expected")).alias("rest")), "tree-contexts")
+    score = F.log10((F.col("n") - 0.5) / F.col("total"))
+    return saved(rows.join(kept.drop("total"), "context", "left").select(
+        "key", "n", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(score).alias("score"),
+        (score - F.col("parent") - F.col("rest")).alias("own")), "tree-scores"), kept
+
+
+def fit_suffix_tree(texts: DataFrame, text: str = "text", depth: int = 3, least: int = 4,
+                    shared: float = 2e-7) -> tuple[SuffixTree, DataFrame]:
+    """Learn a tree from all rows of ``texts``; also returns the table of all weights.
+
+    Runs of up to ``depth`` words and a successor take part when seen ``least`` times, at any size of the
+    corpus. Runs that make up a share of ``shared`` of all tokens are broadcast, which are at most
+    ``1 / shared`` of each length; this does not change any score.
     """
     rows = texts.select(F.col(text).alias("text"))
-    counts = saved(rows.mapInArrow(_count_tokens, "token bigint, n bigint").groupBy("token").agg(
-        F.sum("n").alias("n")), "word-counts")
-    total, distinct, ones, twos = counts.agg(
+
+    def count(length: int, shorter: np.ndarray | None = None) -> DataFrame:
+        return rows.mapInArrow(_count_runs(length, shorter), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+    words = saved(count(1), "word-counts")
+    total, distinct, ones, twos = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    least = total * context_share * successor_share
-    frequent = counts.where(F.col("n") >= least).toPandas()
-    tokens = frequent["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    tree = SuffixTree(tokens[order], frequent["n"].to_numpy(np.int64)[order], total, distinct,
-                      ones / (ones + 2 * twos) if ones and twos else 0.5)
-
-    chosen = (tree.counts >= total * context_share) & (tree.tokens != END)
-    history, totals = tree.tokens[chosen][:, None], tree.counts[chosen]
-    for length in range(1, depth + 1):
-        context = history[:, 0]
-        for i in range(1, length):
-            context = _longer(context, history[:, i])
-        order = np.argsort(context)
-        history, totals = history[order], totals[order]
-        found = rows.mapInArrow(_count_successors(tree.tokens, context[order], length), "token bigint, n bigint").groupBy(
-            "token").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas().sort_values("token")
-        pairs, n = found["token"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-        tree.levels.append(_level(tree, history, totals, pairs, n))
-        ahead = tree.tokens[pairs & 0xFFFFFFFF]
-        chosen = (n >= total * context_share) & (ahead != END)
-        history, totals = np.column_stack([history[pairs[chosen] >> 32], ahead[chosen]]), n[chosen]
-        if not len(totals):
-            break
-    return tree, counts
-
-
-_SCORED = "row bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<token: bigint, n: int>>"
+    discount = ones / (ones + 2 * twos) if ones and twos else 0.5
+    unseen = float(np.log10(max(discount * distinct, 1e-9) / total)) if total else 0.0
+
+    counts, filters = [], [_filter(words.where(F.col("n") >= least))]
+    for length in range(2, depth + 2):
+        counts.append(saved(count(length, filters[-1]).where(F.col("n") >= least), "run-counts"))
+        filters.append(_filter(counts[-1]))
+    links = saved(rows.mapInArrow(_link_runs(filters[1:]), "length int, key bigint, context bigint, suffix bigint").groupBy(
+        "length", "key").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix")), "run-links")
+
+    none = F.lit(0.0)
+    shorter = words.withColumn("score", F.log10((F.col("n") - discount) / max(1, total)))
+    weights = [shorter.select("key", F.col("n").alias("seen"), "n", (F.col("score") - unseen).alias("own"), none.alias("rest"))]
+    for length, found in enumerate(counts, 2):
+        shorter, kept = _level(found.join(links.where(F.col("length") == length).drop("length"), "key"), shorter)
+        weights += [shorter.where("own is not null").select("key", F.col("n").alias("seen"), F.lit(0).alias("n"), "own", none.alias("rest")),
+                    kept.select(F.col("context").alias("key"), F.col("total").alias("seen"), F.lit(0).alias("n"), none.alias("own"), "rest")]
+    table = reduce(DataFrame.unionAll, weights)
+    often = table.where(F.col("seen") >= total * shared).drop("seen").toArrow()
+    keys, at = np.unique(often["key"].to_numpy().view(np.uint64), return_inverse=True)
+    n, own, rest = (np.bincount(at, often[c].to_numpy(), len(keys)).astype(float) for c in ("n", "own", "rest"))
+    return SuffixTree(keys, n, own, rest, _filter(table), total, distinct, unseen, depth), table
+
+
+_SCORED = "row bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<key: bigint, times: int>>"
 
 
 def _score(shared):
-    """Task function: sums over the frequent tokens of each text, and its rare tokens to look up."""
-    kind = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int32())]))
+    """Task function: sums over the frequent runs of each text, and its rare runs to look up."""
+    kind = pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
         ids = np.random.default_rng()
+        base, weight = np.log10(tree.counts + 1), tree.own + tree.rest
         for batch in batches:
             for first, data, offsets in arrays.text_slices(batch.column(1)):
                 size = len(offsets) - 1
                 rows, tokens = _stream(data, offsets)
-                at = _find(tree.tokens, tokens)
-                known = at >= 0
-                count = np.where(known, tree.counts[at] if len(tree.counts) else 0, 0)
-                score = np.where(known, tree.root(count), 0)
-                for level, (place, context) in zip(tree.levels, _contexts(rows, tokens, len(tree.levels)), strict=True):
-                    score[place] = level.refine(context, at[place], score[place])
-                rare_rows, rare = rows[~known], tokens[~known]
+                owners, keys = [], []
+                for run, whole in _runs(rows, tokens, tree.depth + 1):
+                    at = np.flatnonzero(whole)
+                    at = at[may_hold(tree.known, run[at])]
+                    owners.append(rows[at])
+                    keys.append(run[at])
+                owner, key = np.concatenate(owners), np.concatenate(keys)
+                at = _find(tree.keys, key)
+                rare_rows, rare = owner[at < 0], key[at < 0]
+                often, at = owner[at >= 0], at[at >= 0]
                 order = np.lexsort((rare, rare_rows))
                 rare_rows, rare = rare_rows[order], rare[order]
                 new = np.flatnonzero(np.r_[True, (rare_rows[1:] != rare_rows[:-1]) | (rare[1:] != rare[:-1])][:len(rare)])
                 entries = pa.StructArray.from_arrays(
-                    [arrays.signed(rare[new]), pa.array(np.diff(np.r_[new, len(rare)]).astype(np.int32))], ["token", "n"])
+                    [arrays.signed(rare[new]), pa.array(np.diff(np.r_[new, len(rare)]).astype(np.int32))], ["key", "times"])
                 ends = np.searchsorted(rare_rows[new], np.arange(size + 1)).astype(np.int32)
+                n_tokens = np.bincount(rows, minlength=size)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, size), pa.array(ids.integers(-1 << 63, (1 << 63) - 1, size)),
-                    pa.array(np.bincount(rows, minlength=size)), pa.array(np.bincount(rows, known, size).astype(np.int64)),
-                    pa.array(np.bincount(rows, np.log10(count + 1), size)), pa.array(np.bincount(rows, score, size)),
+                    pa.array(n_tokens), pa.array(np.bincount(often, tree.counts[at] > 0, size).astype(np.int64)),
+                    pa.array(np.bincount(often, base[at], size), pa.float64()),
+                    pa.array(n_tokens * tree.unseen + np.bincount(often, weight[at], size)),
                     pa.ListArray.from_arrays(pa.array(ends), entries).cast(kind)],
                     ["id", "row", "n_tokens", "n_known", "base", "score", "rare"])
     return scan
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, doc_id: str = "doc_id",
+def score_texts(docs: DataFrame, tree: SuffixTree, weights: DataFrame, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -234,14 +237,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, doc_id: st
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     scored = saved(rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(tree)),
                                    f"id {rows.schema['id'].dataType.simpleString()}, {_SCORED}"), "text-scores")
-    seen = F.coalesce("seen", F.lit(0))
-    unseen_share = float(tree.root(np.zeros(1, np.int64))[0])
-    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.token", F.col("r.n").alias("times")).join(
-        counts.withColumnRenamed("n", "seen"), "token", "left").groupBy("row").agg(
-        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(seen + 1)).alias("more_base"),
-        F.sum(F.col("times") * F.when(seen > 0, F.log10((seen - tree.discount) / max(1, tree.total))).otherwise(
-            unseen_share)).alias("more_score"))
+    times = F.col("times")
+    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.key", "r.times").join(weights, "key").groupBy("row").agg(
+        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more_known"),
+        F.sum(times * F.log10(F.col("n") + 1)).alias("more_base"),
+        F.sum(times * (F.col("own") + F.col("rest"))).alias("more_score"))
     more = {c: F.coalesce(c, F.lit(0)) for c in ("more_known", "more_base", "more_score")}
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(doc_id), "n_tokens", (F.col("n_known") + more["more_known"]).alias("n_known"),

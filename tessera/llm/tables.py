@@ -21,9 +21,9 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
 def packed_bits(rows: DataFrame, word: str, bits: str, size: int) -> np.ndarray:
     """Collect ``(word, bits)`` rows, at most ``size / 64`` of them, as one array of 64-bit words."""
-    found = rows.select(F.col(word).cast("int"), F.col(bits).cast("bigint")).toPandas()
+    found = rows.select(F.col(word).cast("int"), F.col(bits).cast("bigint")).toArrow()
     out = np.zeros(size // 64, np.uint64)
-    out[found.iloc[:, 0].to_numpy()] = found.iloc[:, 1].to_numpy().view(np.uint64)
+    out[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
     return out
 
 

@@ -17,7 +17,7 @@ def test_base_scores_and_better_scores_of_new_text(documents, rng):
         return " ".join(rng.choice(["of the house", "in a garden", "by the river", prose(rng, 2)]) for _ in range(rng.randrange(90)))
     seen, new = [text() for _ in range(150)] + [None, ""], [text() for _ in range(40)] + ODD_TEXTS + ["new new new"]
     tree, counts = fit_suffix_tree(documents(seen))
-    assert any(len(level.contexts) for level in tree.levels)
+    assert tree.rest.any()
     known = Counter(t for s in seen for t in tokens(s))
     total = sum(known.values())
     rows = {r["doc_id"]: r for r in score_texts(documents(new, token=1, row="x"), tree, counts).collect()}
@@ -31,7 +31,7 @@ def test_base_scores_and_better_scores_of_new_text(documents, rng):
 def test_words_after_a_text_sum_to_one(documents, rng):
     seen = ["a b c", "a b d", "a b c", "x b e"] * 60
     tree, counts = fit_suffix_tree(documents(seen))
-    assert any(len(level.contexts) for level in tree.levels)
+    assert tree.rest.any()
     words = ["a", "b", "c", "d", "e", "x", "unseen"]
     for start in ("", "a", "a b", "x b"):
         texts = [f"{start} {w}" for w in words] + [start]
@@ -50,14 +50,30 @@ def _end_score(tree, words):
     import pyarrow as pa
 
     from tessera.llm import arrays
-    from tessera.llm.suffix_tree import _contexts, _find, _stream
+    from tessera.llm.suffix_tree import _find, _runs, _stream
     (_, data, offsets), = arrays.text_slices(pa.array([" ".join(words)]))
-    rows, stream = _stream(data, offsets)
-    at = _find(tree.tokens, stream)
-    score = tree.root(np.where(at >= 0, tree.counts[at], 0))
-    for level, (place, context) in zip(tree.levels, _contexts(rows, stream, len(tree.levels)), strict=True):
-        score[place] = level.refine(context, at[place], score[place])
-    return float(score[-1])
+    score = tree.unseen
+    runs = [keys[-1:] for keys, _ in _runs(*_stream(data, offsets), tree.depth + 1) if len(keys)]
+    contexts = [keys[-2:-1] for keys, _ in _runs(*_stream(data, offsets), tree.depth) if len(keys) > 1]
+    for found, weights in ((runs, tree.own), (contexts, tree.rest)):
+        at = _find(tree.keys, np.concatenate([np.zeros(0, np.uint64), *found]))
+        score += weights[at[at >= 0]].sum()
+    return float(score)
+
+
+def test_rare_contexts_count_in_a_large_corpus(documents, rng):
+    # "left" is one word in 15,000, and always has the same successor.
+    tree, weights = fit_suffix_tree(documents([prose(rng, 500) for _ in range(240)] + ["left right"] * 8))
+    row, = score_texts(documents(["left right"]), tree, weights).collect()
+    assert row["score"] > row["base_score"] + 3
+
+
+def test_scores_do_not_depend_on_what_is_broadcast(documents, rng):
+    seen = documents([" ".join(rng.choice(["of the house", "in a garden", prose(rng, 2, 50)]) for _ in range(60)) for _ in range(90)])
+    all_shared, none_shared = ([tuple(r) for r in score_texts(seen, *fit_suffix_tree(seen, shared=s)).orderBy("doc_id").collect()]
+                               for s in (0.0, 2.0))
+    for a, b in zip(all_shared, none_shared, strict=True):
+        assert a[:3] == b[:3] and all(math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a[3:], b[3:], strict=True))
 
 
 def test_no_training_text(documents):
