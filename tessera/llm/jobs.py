@@ -64,7 +64,7 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents sampled for their likeness to good, harmless text.
 
-    Classes are good and harmless, poor, and toxic text. As many documents are drawn as are more
+    Classes are good and harmless, poor, and toxic text, told apart by their words and word pairs. As many documents are drawn as are more
     likely than not to belong to the first class.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
@@ -72,8 +72,8 @@ def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     kind = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
     sizes = dict(map(tuple, labels.groupBy(kind).count().collect()))
     shares = [sizes.get(i, 0) / max(1, sum(sizes.values())) for i in range(3)]
-    models = fit_ngram_models(docs, labels, kind, 3)
-    weighted = saved(importance_weights(docs, models, shares).drop("text"), "importance-weights")
+    models = fit_ngram_models(docs, labels, kind, 3, longest=2, size=1 << 20)
+    weighted = saved(importance_weights(docs, models, shares, longest=2).drop("text"), "importance-weights")
     likely = F.col("log_weight") + math.log(max(shares[0], 1e-9)) > math.log(0.5)
     return gumbel_top_k(weighted, weighted.where(likely).count())
 

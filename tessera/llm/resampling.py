@@ -59,8 +59,8 @@ def fit_ngram_models(docs: DataFrame, labels: DataFrame, kind: Column, classes:
         sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(rates, F.col("kind")))
         texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
         found = texts.select("kind", "text").mapInArrow(_counts(classes, longest, size), "place bigint, n bigint").groupBy(
-            "place").agg(F.sum("n").alias("n")).toPandas()
-        np.put(total, found["place"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+            "place").agg(F.sum("n").alias("n")).toArrow()
+        np.put(total, found["place"].to_numpy(), found["n"].to_numpy())
     total += 0.5
     shares = total / total.sum(axis=1, keepdims=True)
     expected = shares[0] * total.sum(axis=1, keepdims=True)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tessera.llm.jobs import quality_sample
 from tessera.llm.resampling import fit_ngram_models, gumbel_top_k, importance_weights
 from tests.llm.conftest import ODD_TEXTS, prose
 
@@ -29,3 +30,14 @@ def test_odd_texts_ties_and_empty_tables(documents):
     assert gumbel_top_k(docs, 5).count() == 5
     assert gumbel_top_k(docs, 100).count() == len(ODD_TEXTS)
     assert gumbel_top_k(docs.limit(0), 5).count() == 0
+
+
+def test_runs_of_one_word_are_left_out_of_the_quality_sample(spark, documents, rng, tmp_path):
+    # Made-up texts: the poor ones have the words of the good ones, but repeat one word throughout.
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join([words[i // 2 % 20]] * 100 if i % 2 else rng.choices(words, k=100)) for i in range(800)]
+    docs = documents(texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.where("doc_id < 400").selectExpr("doc_id", "1 - doc_id % 2 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    chosen = [r["doc_id"] for r in quality_sample(spark, str(tmp_path)).collect()]
+    assert len(chosen) >= 380 and sum(i % 2 for i in chosen) <= 8
