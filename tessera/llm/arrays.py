@@ -89,10 +89,16 @@ def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple
     firsts, lasts = offsets[:-1][filled], offsets[1:][filled] - 1
     opens[firsts], closes[lasts] = inside[firsts], inside[lasts]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    powers, inverses = _scale(max(len(data), SLICE_BYTES) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_codes[data] * powers[:len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverses[starts])
+    hashes, i = np.empty(len(starts), np.uint64), 0
+    while i < len(starts):  # the sums of a long text are made for about SLICE_BYTES of it at once
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + SLICE_BYTES, "right")))
+        part = data[starts[i]:ends[j - 1]]
+        powers, inverses = _scale(max(len(part), SLICE_BYTES) + 1)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_codes[part] * powers[:len(part)], out=total[1:])
+        first, end = starts[i:j] - starts[i], ends[i:j] - starts[i]
+        hashes[i:j] = mix((total[end] - total[first]) * inverses[first])
+        i = j
     return np.searchsorted(offsets, starts, "right") - 1, hashes, starts, ends
 
 

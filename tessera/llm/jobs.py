@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.archives import read_records, write_archives
+from tessera.llm.codebooks import compress_vectors
 from tessera.llm.decontamination import benchmark_hits, covered
 from tessera.llm.language import fit_languages, identify_language
 from tessera.llm.lines import without_repeated_lines
 from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.packing import pack_pieces, token_pieces
 from tessera.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from tessera.llm.repeated_passages import repeated_passages
 from tessera.llm.resampling import fit_ngram_models, gumbel_top_k, importance_weights
 from tessera.llm.suffix_tree import fit_suffix_tree, score_texts
 from tessera.llm.tables import saved
+from tessera.operators.joins import bounded_broadcast
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -107,3 +110,22 @@ def piece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = decode_pieces(encode_pieces(docs, pieces), pieces)
     return encoded.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces",
                           (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the tokens of every document go in training sequences of 2048 tokens.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names; token 0 closes each document.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, one for each part, with the error of its code and that of all codes of its label."""
+    codes, books = compress_vectors(read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding"))
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(bounded_broadcast(errors), F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
