@@ -22,8 +22,14 @@ from tessera.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents whose text has no language, and fill in a missing ``lang``."""
-    found = identify_language(docs, fit_languages(docs))
+    """Drop documents whose text has no language, and fill in a missing ``lang``.
+
+    Texts that are NULL or have no letter go. If no document has a ``lang`` to learn from, all others stay without one.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where("lang_pred != 'und'").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
@@ -34,9 +40,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near duplicates (five-word shingles, similarity 0.8), keep the smallest id."""
+    """Of each group of near duplicates (five-word shingles, similarity 0.8), keep the smallest id.
+
+    Of rows that repeat an id and its text one stays. Rows without an id all stay.
+    """
     copies = near_duplicate_groups(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

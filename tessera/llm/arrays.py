@@ -76,8 +76,11 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, hash, first byte and end of each word, in text order."""
+def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray, kinds: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Row, hash, first byte and end of each word, in text order.
+
+    ``kinds``, a 256-entry table of small numbers, also cuts words between bytes of kind 1 and kind 2.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none.astype(np.uint64), none, none
@@ -86,6 +89,11 @@ def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
+    if kinds is not None:
+        kind = kinds[data]
+        cut = kind[1:] * kind[:-1] == 2
+        opens[1:] |= cut
+        closes[:-1] |= cut
     firsts, lasts = offsets[:-1][filled], offsets[1:][filled] - 1
     opens[firsts], closes[lasts] = inside[firsts], inside[lasts]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1

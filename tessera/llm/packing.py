@@ -25,19 +25,57 @@ from tessera.llm.tables import saved
 
 #: Distinct words whose ids a task remembers.
 _KNOWN_WORDS = 1 << 19
+#: Words that are encoded as one text.
+_TOGETHER = 64
+#: ASCII letters and digits are of kind 1, and punctuation that tokenizers always cut from them of kind 2.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]] = 1
+_KINDS[[*b"!\"#$%&()*+,-./:;=?@[]^{}~"]] = 2
 
 
 class _WordIds:
     """Ids of words, each encoded once: all ids one after another, and where those of a word begin."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.clear()
 
     def clear(self) -> None:
+        """Forget all words."""
         self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, "<u4")
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after another, and how many each has.
+
+        Words of letters only are encoded many at a time, as each has just one token that ends a word. Where that
+        doesn't hold, and for all other words, each is encoded alone.
+        """
+        plain = np.array([w.isalpha() for w in words], bool)
+        order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+        letters = [words[i] for i in order[:plain.sum()]]
+        groups = [letters[i:i + _TOGETHER] for i in range(0, len(letters), _TOGETHER)]
+        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            together = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(self.ends[together]) + 1
+            if len(ends) == len(group):
+                ids.append(together)
+                sizes.append(np.diff(ends, prepend=0))
+            else:
+                self._alone(group, ids, sizes)
+        self._alone([words[i] for i in order[len(letters):]], ids, sizes)
+        back = np.argsort(order)
+        sizes = np.concatenate(sizes)
+        return _lists(np.concatenate(ids), (np.cumsum(sizes) - sizes)[back], sizes[back]), sizes[back]
+
+    def _alone(self, words: list[str], ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids.append(np.array([i for f in found for i in f], "<u4"))
+        sizes.append(np.array([len(f) for f in found], np.int64))
+
     def places(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The place of every word in ``starts`` and ``sizes``; new words are encoded first."""
         if len(self.hashes) > _KNOWN_WORDS:
@@ -45,33 +83,37 @@ class _WordIds:
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         new = first[~np.isin(distinct, self.hashes, assume_unique=True)]
         if len(new):
-            found = self.tokenizer.encode_batch([data[starts[i]:ends[i]].tobytes().decode() for i in new], add_special_tokens=False)
-            ids = [np.array(e.ids, "<u4") for e in found]
-            sizes = np.array([len(i) for i in ids])
+            text = data.tobytes()
+            ids, sizes = self.encode([text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
             merged = np.concatenate([self.hashes, hashes[new]])
-            order = np.argsort(merged)
+            order = np.argsort(merged, kind="stable")
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])[order]
             self.sizes = np.concatenate([self.sizes, sizes])[order]
-            self.hashes, self.ids = merged[order], np.concatenate([self.ids, *ids])
+            self.hashes, self.ids = merged[order], np.concatenate([self.ids, ids])
         return np.searchsorted(self.hashes, distinct)[back]
 
 
+def _lists(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with the given starts and sizes, one after another."""
+    stops = np.cumsum(sizes)
+    return ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
+
+
 def _tokens(known: _WordIds, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a run of texts, each closed by ``end``, and where each text begins and ends."""
-    rows, hashes, starts, ends = arrays.words(data, offsets, arrays.UNSPACED)
+    rows, hashes, starts, ends = arrays.words(data, offsets, arrays.UNSPACED, _KINDS)
     at = known.places(data, hashes, starts, ends)
     sizes = known.sizes[at]
-    stops = np.cumsum(sizes)
-    ids = known.ids[np.repeat(known.starts[at] - stops + sizes, sizes) + np.arange(sizes.sum())]
+    ids = _lists(known.ids, known.starts[at], sizes)
     texts = len(offsets) - 1
-    bounds = np.r_[0, stops][np.searchsorted(rows, np.arange(1, texts + 1))]
+    bounds = np.r_[0, np.cumsum(sizes)][np.searchsorted(rows, np.arange(1, texts + 1))]
     return np.insert(ids, bounds, end), np.r_[0, bounds + np.arange(1, texts + 1)]
 
 
 def _cut(shared, size: int, end: int):
     """Task function: texts as pieces of at most ``size`` tokens."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordIds(Tokenizer.from_str(shared.value))
+        known = _WordIds(shared.value)
         for batch in batches:
             for first, data, offsets in arrays.text_slices(batch.column(1)):
                 ids, bounds = _tokens(known, data, offsets, end)
@@ -96,15 +138,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = 2048, end: in
     Returns the id column, ``piece`` (from 0), ``start`` (tokens of the text before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit). NULL counts as empty text, which is ``end`` alone. Repeated
     rows are all cut, other columns are ignored. ``tokenizer_path`` is a file of the ``tokenizers`` library that the
-    driver can read. The tokenizer must drop white space and ignore case, as words are encoded once each.
+    driver can read. The tokenizer must drop white space, ignore case and cut words from punctuation, as each word is
+    encoded once.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     check = Tokenizer.from_str(definition)
     whole, words = ([i for t in texts for i in check.encode(t, add_special_tokens=False).ids]
-                    for texts in (["An  EXAMPLE,\n\tin é\r\nlines "], ["an", "example,", "in", "é", "lines"]))
+                    for texts in (["An  EXAMPLE,\n\tin é\r\n(2)lines "], ["an", "example", ",", "in", "é", "(", "2", ")", "lines"]))
     if whole != words:
-        raise ValueError("the tokenizer must drop white space and ignore case")
+        raise ValueError("the tokenizer must drop white space, ignore case and cut words from punctuation")
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"
     shared = docs.sparkSession.sparkContext.broadcast(definition)
