@@ -9,6 +9,7 @@ pieces of each length, counted through all partitions, go where; every task plac
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,6 +114,8 @@ def _tokens(known: _WordIds, data: np.ndarray, offsets: np.ndarray, end: int) ->
 def _cut(shared, size: int, end: int):
     """Task function: texts as pieces of at most ``size`` tokens."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on each core already, and every thread of the tokenizer would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         known = _WordIds(shared.value)
         for batch in batches:
             for first, data, offsets in arrays.text_slices(batch.column(1)):
