@@ -181,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = saved(sets.where("n_shingles > 0").groupBy("code").agg(F.min("id").alias("first")), "copies")
 
     banded = sets.select(F.explode("bands").alias("b"), "code")
-    keys = saved(banded.select("b.place", "b.keys").mapInArrow(_keys, "key bigint, place bigint"), "sketch-keys")
+    keys = banded.select("b.place", "b.keys").mapInArrow(_keys, "key bigint, place bigint")
     needs = banded.groupBy("b.place").agg(F.min("b.need").alias("need"))
     clusters = connected_components(_shared(keys, needs).select(F.col("place").alias("a"), F.col("head").alias("b")))
 
