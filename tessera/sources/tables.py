@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The input tables of the three domains.
 TABLE_NAMES = (
     "rating_lines", "movies", "raters", "occupations",
-    "hotel_reviews", "stopwords",
+    "hotel_reviews", "review_posts", "stopwords",
     "shop_orders", "order_lines", "order_reviews", "products", "customer_list",
 )
 

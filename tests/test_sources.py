@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, _parse_datatype_string
 
 from tessera.plans.ratings import valid_ratings
 from tessera.plans.text import clean_word_list
-from tessera.sources.delimited import (scan_csv_inferred, scan_delimited_lines, scan_mixed_delimiter,
+from tessera.sources.delimited import (column_types, scan_csv_inferred, scan_delimited_lines, scan_mixed_delimiter,
                                        scan_typed_delimited, scan_word_list)
-from tessera.sources.sinks import sink_csv_header, sink_delimited
+from tessera.sources.sinks import CSV_NULL_MARKER, sink_csv_header
 from tessera.sources.tables import read_table
 from tests.conftest import as_multiset
 
@@ -38,20 +38,58 @@ def test_delimited_scan_by_position(spark, sf001, tmp_path):
 
 
 def test_typed_semicolon_scan(spark, sf001, tmp_path):
-    products = read_table(spark, sf001, "products").fillna("", ["product_category_name"]).filter(
-        ~F.col("product_category_name").contains(";"))
-    sink_delimited(products, str(tmp_path / "p"), sep=";")
-    back = scan_typed_delimited(spark, str(tmp_path / "p"), products.schema)
-    expected = products.withColumn("product_category_name",
-                                   F.when(F.col("product_category_name") != "", F.col("product_category_name")))
-    assert as_multiset(back.collect()) == as_multiset(expected.collect())
+    products = read_table(spark, sf001, "products").withColumn(
+        "product_category_name", F.concat("product_category_name", F.lit(';"a\\b"; ')))
+    text = F.concat_ws(";", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in products.columns])
+    products.select(text.alias("value")).write.text(str(tmp_path / "p"))
+    back = scan_typed_delimited(spark, str(tmp_path / "p"), products.schema, whole="product_category_name")
+    assert as_multiset(back.collect()) == as_multiset(products.collect())
+
+
+def test_a_field_that_holds_the_separator(spark, tmp_path):
+    # Made-up lines: separators in the text, at its ends, none at all, too few fields, and empty ones.
+    lines = ["1;a;b;c;X;y", "2;;;X;y", "3;a;X;y", "4;;a;;X;y", "5;a", "6", "x; \"q\" ;;", ""]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(str(tmp_path / "t"))
+    schema = _parse_datatype_string("id bigint, text string, kind string, mood string")
+    back = scan_typed_delimited(spark, str(tmp_path / "t"), schema, whole="text")
+    assert [tuple(r) for r in back.collect()] == [
+        (1, "a;b;c", "X", "y"), (2, ";".join([""] * 2), "X", "y"), (3, "a", "X", "y"), (4, ";a;", "X", "y"),
+        (5, "a", None, None), (6, None, None, None), (None, ' "q" ', None, None), (None, None, None, None)]
+    titles = scan_delimited_lines(spark, str(tmp_path / "t"), schema, sep=";", whole="text")
+    assert [r["text"] for r in titles.collect()] == ["a;b;c", ";", "a", ";a;", "a", None, '"q"', None]
+
+
+def test_first_and_last_field_can_hold_the_separator(spark, tmp_path):
+    spark.createDataFrame([("a,b,1,2",)], "value string").write.text(str(tmp_path / "t"))
+    first = _parse_datatype_string("name string, x int, y int")
+    last = _parse_datatype_string("x string, y string, name string")
+    assert tuple(scan_delimited_lines(spark, str(tmp_path / "t"), first, whole="name").first()) == ("a,b", 1, 2)
+    assert tuple(scan_delimited_lines(spark, str(tmp_path / "t"), last, whole="name").first()) == ("a", "b", "1,2")
+
+
+def test_narrowest_type_of_each_column(spark):
+    columns = {
+        "int": ["7", "-2147483648", None, ""], "bigint": ["7", "2147483648"], "double": ["7", "0.5", "1.0E9"],
+        "too_large": ["9223372036854775808", "1"], "date": ["2024-02-29", None], "no_date": ["2024-02-29", "2023-02-29"],
+        "time": ["2024-02-29 00:00:00"], "mixed_times": ["2024-02-29 00:00:00", "2024-02-29"], "minutes": ["2024-02-29 10:00"],
+        "padded": ["7", " 7"], "line_break": ["7\n"], "hex": ["12e4", "1"], "none": [None, ""], "words": ["7", "seven"]}
+    n = max(map(len, columns.values()))
+    rows = spark.createDataFrame([tuple((v + [None] * n)[i] for v in columns.values()) for i in range(n)],
+                                 ", ".join(f"`{c}` string" for c in columns))
+    found = {r["column_name"]: (r["data_type"], r["n_filled"]) for r in column_types(rows).collect()}
+    assert found == {
+        "int": ("int", 2), "bigint": ("bigint", 2), "double": ("double", 3), "too_large": ("double", 2), "date": ("date", 1),
+        "no_date": ("string", 2), "time": ("timestamp_ntz", 1), "mixed_times": ("string", 2), "minutes": ("string", 1),
+        "padded": ("string", 2), "line_break": ("string", 1), "hex": ("string", 2), "none": ("string", 0), "words": ("string", 2)}
+    assert {r["data_type"] for r in column_types(rows.limit(0)).collect()} == {"string"}
 
 
 def test_headed_csv_with_inferred_types(spark, sf001, tmp_path):
     products = read_table(spark, sf001, "products").select("product_id", "product_weight_gr")
     sink_csv_header(products, str(tmp_path / "c"))
-    back = scan_csv_inferred(spark, str(tmp_path / "c"), sep=",")
+    back = scan_csv_inferred(spark, str(tmp_path / "c"), sep=",", null=CSV_NULL_MARKER)
     assert dict(back.dtypes)["product_weight_gr"] == "int"
+    assert as_multiset(back.collect()) == as_multiset(products.collect())
     typed = scan_csv_inferred(spark, str(tmp_path / "c"), sep=",", schema=products.schema)
     assert typed.count() == products.count()
 
