@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import commerce as C
+from tessera.plans.baskets import product_pairs
+from tessera.plans.customers import cohort_retention
+from tessera.plans.order_facts import of_unknown_orders, order_facts
 from tessera.session import new_work_dir
 from tessera.sources.sinks import read_csv_header, sink_csv_header
 from tessera.sources.tables import COMMERCE_TABLES, read_table
+from tessera.streaming.store import PartitionedTable, VersionedTable
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -212,3 +216,28 @@ def seller_monthly_ranking(spark: SparkSession, base_dir: str, out_dir: str | No
                            ) -> DataFrame:
     """Top sellers of each purchase month by revenue, then distinct orders."""
     return C.seller_monthly_ranking(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"), k)
+
+
+def order_fact_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One wide row per order in a stored table split by purchase month; a later run replaces the earlier rows.
+
+    Lines and reviews of unknown orders go to ``quarantine`` beside the table.
+    """
+    root = out_dir or new_work_dir(spark, "order_fact_table")
+    orders, lines, reviews = (_t(spark, base_dir, n) for n in ("shop_orders", "order_lines", "order_reviews"))
+    for name, rows in (("order_lines", lines), ("order_reviews", reviews)):
+        VersionedTable(spark, f"{root}/quarantine/{name}", rows.schema).commit(of_unknown_orders(rows, orders), name)
+    facts = order_facts(orders, lines, reviews, _t(spark, base_dir, "customer_list"))
+    table = PartitionedTable(spark, root, facts.schema, ["year", "month"])
+    table.commit(facts, replace_all=True)
+    return table.read()
+
+
+def products_bought_together(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    return product_pairs(_t(spark, base_dir, "order_lines"))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Persons who bought again, by month of first purchase and months since."""
+    return cohort_retention(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "customer_list"))

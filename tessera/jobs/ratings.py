@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import ratings as R
+from tessera.session import checkpointed
 from tessera.sources.sinks import sink_delimited, sink_report_text
 from tessera.sources.tables import read_table
 
@@ -185,3 +186,11 @@ def similar_movies(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def duplicate_rating_groups(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid ratings that appear on more than one line, with how many lines and shards carry them."""
     return R.duplicate_rating_groups(_valid(spark, base_dir))
+
+
+def movie_recommendations(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int = 10, min_liked: float = 4.0
+                          ) -> DataFrame:
+    """For each user, the unrated movies most similar to those they liked."""
+    from tessera.plans.similarity import recommend_movies
+    similar = checkpointed(similar_movies(spark, base_dir))
+    return recommend_movies(_valid(spark, base_dir), similar, _t(spark, base_dir, "movies"), k, min_liked)

@@ -56,3 +56,10 @@ def review_stream_word_counts(spark: SparkSession, base_dir: str, out_dir: str |
     work = _work(spark, out_dir, "review_stream_word_counts")
     return ST.word_counts_stream(spark, table_stream(spark, base_dir, "hotel_reviews"),
                                  read_table(spark, base_dir, "stopwords"), work)
+
+
+def aspect_sentiment_stream_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rolling four-week praise and complaint per hotel aspect, from streams of annotations and posting times."""
+    work = _work(spark, out_dir, "aspect_sentiment_stream_windows")
+    return ST.aspect_windows_stream(spark, table_stream(spark, base_dir, "hotel_reviews"),
+                                    table_stream(spark, base_dir, "review_posts"), work)

@@ -117,3 +117,13 @@ def category_sentiment_counts(spark: SparkSession, base_dir: str, out_dir: str |
 def review_annotation_checks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts of repeated, incomplete, unlabelled and decomposed annotation rows."""
     return T.annotation_checks(_reviews(spark, base_dir))
+
+
+def review_sentiment_lexicon(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How strongly each non-stop review word points to praise or to complaint."""
+    return T.sentiment_lexicon(_reviews(spark, base_dir), _stop(spark, base_dir))
+
+
+def review_sentiment_by_category_month(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Share of positive annotations per category and month of posting."""
+    return T.category_sentiment_by_month(_reviews(spark, base_dir), read_table(spark, base_dir, "review_posts"))

@@ -454,3 +454,60 @@ GROUP BY 1, 2""",
 }
 
 REFERENCE_SQL.update(STREAM_SQL)
+
+REFERENCE_SQL["aspect_sentiment_stream_windows"] = """WITH a AS (
+  SELECT CAST(date_trunc('week', posted_at) AS DATE) AS monday, aspect, sentiment
+  FROM hotel_reviews JOIN review_posts USING (id) WHERE posted_at IS NOT NULL AND sentiment IN ('positive', 'negative')),
+w AS (SELECT CAST(monday - INTERVAL (7 * k) DAY AS DATE) AS window_start, aspect, sentiment FROM a, range(4) AS r(k))
+SELECT window_start, aspect, count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS n_negative FROM w GROUP BY 1, 2"""
+
+REFERENCE_SQL["review_sentiment_by_category_month"] = """SELECT category, CAST(year(posted_at) AS INTEGER) AS year,
+       CAST(month(posted_at) AS INTEGER) AS month, count(*) FILTER (WHERE sentiment = 'positive') AS n_positive, count(*) AS n_rows,
+       count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share
+FROM hotel_reviews LEFT JOIN review_posts USING (id) GROUP BY 1, 2, 3"""
+
+REFERENCE_SQL["review_sentiment_lexicon"] = _with(_STOP, f"""
+t AS (SELECT DISTINCT id, review, sentiment FROM hotel_reviews WHERE review IS NOT NULL AND sentiment IN ('positive', 'negative')),
+n AS (SELECT count(*) FILTER (WHERE sentiment = 'positive') AS p, count(*) FILTER (WHERE sentiment = 'negative') AS n FROM t),
+w AS (SELECT sentiment, unnest(list_distinct(regexp_extract_all(lower(review), {_TOKEN_RE}))) AS word FROM t),
+c AS (SELECT word, count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+             count(*) FILTER (WHERE sentiment = 'negative') AS n_negative FROM w ANTI JOIN sw USING (word) GROUP BY word)"""
+) + "SELECT c.*, ln(((n_positive + 1) / (p + 2)) / ((n_negative + 1) / (n + 2))) AS polarity FROM c, n"
+
+_FACTS = _with(_DEDUP, f"""
+lv AS (SELECT order_id, count(*) AS units, CAST(sum({_REV}) AS DOUBLE) AS order_value FROM l GROUP BY order_id),
+rv AS ({STREAM_SQL["order_latest_review_upsert"]}),
+rs AS (SELECT order_id, TRY_CAST(regexp_extract({_trim('review_score')}, '^([+-]?[0-9]+)(\\.[0-9]+)?$', 1) AS INTEGER) AS s FROM rv),
+cc AS (SELECT customer_trx_id, min(customer_country) AS country FROM customer_list GROUP BY customer_trx_id),
+facts AS (
+  SELECT o.order_id, {_YM}, order_status, country, coalesce(units, 0) AS units, order_value,
+         CASE WHEN s BETWEEN 1 AND 5 THEN s END AS review_score,
+         CAST(date_diff('day', order_estimated_delivery_date, order_delivered_customer_date) AS INTEGER) AS vs_estimate_days
+  FROM o LEFT JOIN lv ON o.order_id = lv.order_id LEFT JOIN rs ON o.order_id = rs.order_id
+         LEFT JOIN cc ON o.customer_trx_id = cc.customer_trx_id)""")
+
+REFERENCE_SQL["order_fact_table"] = _FACTS + "SELECT * FROM facts"
+
+REFERENCE_SQL["products_bought_together"] = """WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS n_orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT p.*, n_orders * (SELECT count(DISTINCT order_id) FROM order_lines) / (s.n * t.n) AS lift
+FROM p JOIN s ON s.product_id = p.product_id JOIN s t ON t.product_id = p.other_product_id"""
+
+REFERENCE_SQL["customer_cohort_retention"] = """WITH b AS (
+  SELECT DISTINCT subscriber_id, year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp) - 1 AS m
+  FROM shop_orders JOIN customer_list USING (customer_trx_id)),
+f AS (SELECT subscriber_id, min(m) AS c FROM b GROUP BY 1), z AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY c)
+SELECT CAST(c // 12 AS INTEGER) AS cohort_year, CAST(c % 12 + 1 AS INTEGER) AS cohort_month, CAST(m - c AS INTEGER) AS months_since,
+       cohort_size, count(*) AS n_active, count(*) / cohort_size AS retention
+FROM b JOIN f USING (subscriber_id) JOIN z USING (c) GROUP BY c, m, cohort_size"""
+
+_SIMILAR = RATING_SQL["similar_movies"]
+REFERENCE_SQL["movie_recommendations"] = f"WITH sim AS ({_SIMILAR}),\n" + _with(_RATINGS, _TITLES, """
+um AS (SELECT user_id, movie_id, avg(rating) AS r FROM valid GROUP BY user_id, movie_id),
+sc AS (SELECT user_id, other_movie_id AS movie_id, title, round(sum(similarity), 6) AS score
+       FROM um JOIN sim USING (movie_id) JOIN titles ON titles.movie_id = other_movie_id WHERE r >= 4 GROUP BY ALL),
+rk AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC NULLS LAST, movie_id) AS INTEGER) AS position,
+              movie_id, title, score FROM sc ANTI JOIN um USING (user_id, movie_id))""").removeprefix("WITH ") + "SELECT * FROM rk WHERE position <= 10"

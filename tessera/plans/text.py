@@ -174,3 +174,33 @@ def annotation_checks(reviews: DataFrame, is_nfc: Column | None = None) -> DataF
         weighted(F.col("review").isNotNull() & ~nfc).alias("decomposed_text"))
     names = ["repeated_row", "null_review", "null_category", "null_aspect", "other_sentiment", "decomposed_text"]
     return stack_columns(totals, names, "check_name", "n_rows")
+
+
+def sentiment_lexicon(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """How strongly each non-stop word points to praise (above 0) or complaint (below 0).
+
+    ``polarity`` is the log odds of the shares of positive and negative texts that hold the word, each with one
+    text more that does and one that doesn't. A review with annotations of both sentiments counts as one text of each.
+    """
+    texts = reviews.where(F.col("review").isNotNull() & F.col("sentiment").isin(*SENTIMENTS)).select("id", "review", "sentiment").distinct()
+    words = texts.select("sentiment", F.explode(F.array_distinct(tokens("review"))).alias("word"))
+    kept = remove_listed(words, clean_word_list(stopwords), "word")
+
+    def of(sentiment: str) -> Column:
+        return F.count(F.when(F.col("sentiment") == sentiment, 1))
+
+    counts = kept.groupBy("word").agg(of("positive").alias("n_positive"), of("negative").alias("n_negative"))
+    positive, negative = (texts.agg(of(s)).scalar() for s in ("positive", "negative"))
+    odds = (F.col("n_positive") + 1) / (positive + 2) / ((F.col("n_negative") + 1) / (negative + 2))
+    return counts.withColumn("polarity", F.log(odds))
+
+
+def category_sentiment_by_month(reviews: DataFrame, posts: DataFrame) -> DataFrame:
+    """Positive annotations, all annotations and the share of positive ones, per category and month of posting.
+
+    Annotations of reviews without a posting time have NULL for year and month.
+    """
+    rows = reviews.select("id", "category", "sentiment").join(posts.select("id", "posted_at"), "id", "left")
+    counts = rows.groupBy("category", F.year("posted_at").alias("year"), F.month("posted_at").alias("month")).agg(
+        F.count(F.when(F.col("sentiment") == "positive", 1)).alias("n_positive"), F.count("*").alias("n_rows"))
+    return counts.withColumn("positive_share", F.col("n_positive") / F.col("n_rows"))

@@ -1,13 +1,14 @@
-"""Small storage patterns for incremental jobs: batch-keyed update logs and versioned tables."""
+"""Small storage patterns for incremental jobs: batch-keyed update logs, versioned and partitioned tables."""
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -102,3 +103,46 @@ class VersionedTable:
         (self.spark.createDataFrame([(item, v)], "item string, version int")
          .write.mode("overwrite").parquet(f"{self._ledger_dir()}/v={v:06d}"))
         return v
+
+
+class PartitionedTable:
+    """A stored table split by whole-number columns, such as year and month, whose partitions are replaced one by one.
+
+    Each commit writes its partitions to a folder of its own and then one ledger row for each of them; readers take
+    the latest folder of every partition. So nothing is overwritten, a stopped commit leaves the table as it
+    was, and repeating a commit changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, by: Sequence[str]):
+        self.spark, self.root, self.schema, self.by = spark, root.rstrip("/"), schema, list(by)
+
+    def _commits(self) -> list[Row]:
+        """Number, folder, partitions and scope of all commits, the latest last."""
+        if not path_exists(self.spark, f"{self.root}/ledger"):
+            return []
+        return sorted(self.spark.read.schema("number int, folder string, parts array<string>, all boolean").parquet(
+            f"{self.root}/ledger").collect())
+
+    def read(self) -> DataFrame:
+        """The rows of the latest folder of every partition."""
+        latest: dict[str, str] = {}
+        for commit in self._commits():
+            if commit["all"]:
+                latest.clear()
+            latest |= {part: f"{self.root}/data/{commit['folder']}/{part}" for part in commit["parts"]}
+        if not latest:
+            return self.spark.createDataFrame([], self.schema)
+        stored = StructType([*self.schema.fields, StructField("commit", StringType())])
+        return self.spark.read.schema(stored).option("basePath", f"{self.root}/data").parquet(*latest.values()).select(self.schema.names)
+
+    def commit(self, rows: DataFrame, replace_all: bool = False) -> None:
+        """Replace the partitions that ``rows`` has, or the whole table."""
+        folder = f"commit={uuid.uuid4().hex}"
+        path = f"{self.root}/data/{folder}"
+        # Rows of a partition are written together, large ones by several tasks.
+        rows.select(self.schema.names).hint("rebalance", *self.by).write.partitionBy(*self.by).parquet(path)
+        parts = ["/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(self.by, row, strict=True))
+                 for row in self.spark.read.schema(self.schema).parquet(path).select(self.by).distinct().collect()]
+        number = max((c["number"] for c in self._commits()), default=0) + 1
+        self.spark.createDataFrame([(number, folder, parts, replace_all)], "number int, folder string, parts array<string>, all boolean"
+                                   ).coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")

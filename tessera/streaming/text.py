@@ -1,4 +1,4 @@
-"""Streaming review-word counts."""
+"""Streaming counts over hotel reviews: words, and praise and complaint over time."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from tessera.functions.text import tokens
 from tessera.operators.joins import bounded_broadcast
-from tessera.plans.text import clean_word_list
+from tessera.plans.text import SENTIMENTS, clean_word_list
 from tessera.streaming.store import batch_log_writer, latest_per_key, read_batch_log
 
 
@@ -32,3 +33,31 @@ def word_counts_stream(spark: SparkSession, reviews_stream: DataFrame, stopwords
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return latest_per_key(read_batch_log(spark, log_dir, counts.schema), ["word"])
+
+
+def aspect_windows_stream(spark: SparkSession, annotations_stream: DataFrame, posts_stream: DataFrame, work_dir: str) -> DataFrame:
+    """Praise and complaint per aspect in windows of four weeks, one beginning each Monday, from two streams.
+
+    An annotation belongs to the time its review was posted. Either can arrive first, with any time between, so the
+    join keeps the short fields of all rows in its state and no watermark drops any. Each micro-batch writes the
+    counts of its new pairs to a log under its own number, where a repeated batch replaces itself;
+    the counts of all batches add up to the result, after any number of restarts.
+    """
+    labelled = annotations_stream.where(F.col("sentiment").isin(*SENTIMENTS)).select("id", "aspect", "sentiment")
+    posted = posts_stream.where("posted_at is not null").select("id", "posted_at")
+    log_dir = os.path.join(work_dir, "aspect_windows_log")
+    write = batch_log_writer(log_dir)
+
+    def count(pairs: DataFrame, batch_id: int) -> None:
+        # Windows are counted from 1970-01-01, a Thursday.
+        window = F.window("posted_at", "28 days", "7 days", "4 days")["start"].cast("date")
+        write(pairs.groupBy(window.alias("window_start"), "aspect").agg(*[
+            F.count(F.when(F.col("sentiment") == s, 1)).alias(f"n_{s}") for s in ("positive", "negative")]), batch_id)
+
+    q = (labelled.join(posted, "id").writeStream.outputMode("append").foreachBatch(count)
+         .option("checkpointLocation", os.path.join(work_dir, "checkpoints", "aspect_windows"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    schema = _parse_datatype_string("window_start date, aspect string, n_positive bigint, n_negative bigint")
+    return read_batch_log(spark, log_dir, schema).groupBy("window_start", "aspect").agg(
+        F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"))

@@ -6,6 +6,7 @@ Every row here is made up for the tests, including the deliberately malformed ra
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tessera.functions.time import epoch_utc_year
 from tessera.plans import commerce as C
 from tessera.plans import ratings as R
 from tessera.plans import text as T
+from tessera.plans.customers import cohort_retention
+from tessera.sources.tables import read_table
 
 LINES = "shard string, line_no bigint, line string"
 MOVIES = "movie_id string, title string, genres string"
@@ -297,3 +300,30 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     sink_csv_header(df, str(tmp_path / "out"))
     back = read_csv_header(spark, str(tmp_path / "out"), df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_lexicon_counts_a_mixed_review_as_two_texts(spark):
+    # Made-up reviews; the second one has both sentiments and a repeated row.
+    rows = [(1, "Nice nice room", "ROOM", "x", "positive"), (2, "nice but loud", "ROOM", "x", "positive"),
+            (2, "nice but loud", "ROOM", "x", "positive"), (2, "nice but loud", "ROOM", "y", "negative"),
+            (3, "!!", "ROOM", "x", "negative"), (4, "room", "ROOM", "x", "neutral"), (5, None, "ROOM", "x", "positive")]
+    reviews = spark.createDataFrame(rows, "id bigint, review string, category string, aspect string, sentiment string")
+    stop = spark.createDataFrame([("but",)], "word string")
+    found = {r["word"]: (r["n_positive"], r["n_negative"], round(r["polarity"], 9)) for r in T.sentiment_lexicon(reviews, stop).collect()}
+    assert found == {"nice": (2, 1, round(math.log((3 / 4) / (2 / 4)), 9)), "room": (1, 0, round(math.log((2 / 4) / (1 / 4)), 9)),
+                     "loud": (1, 1, 0.0)}
+
+
+def test_every_cohort_starts_complete(spark, odd):
+    rows = cohort_retention(read_table(spark, odd, "shop_orders"), read_table(spark, odd, "customer_list")).collect()
+    starts = {(r["cohort_year"], r["cohort_month"]) for r in rows if r["months_since"] == 0 and r["retention"] == 1}
+    assert starts == {(r["cohort_year"], r["cohort_month"]) for r in rows}
+
+
+def test_months_since_the_first_purchase(spark):
+    orders = spark.createDataFrame([("a", "2023-01-31 23:59:00"), ("b", "2023-02-01 00:00:00"), ("c", "2024-02-01 00:00:00")],
+                                   "customer_trx_id string, t string").selectExpr(
+        "customer_trx_id", "cast(t as timestamp_ntz) as order_purchase_timestamp")
+    people = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "x"), ("c", "x"), ("a", "y"), (None, "z")], "customer_trx_id string, subscriber_id string")
+    assert sorted(map(tuple, cohort_retention(orders, people).collect())) == [
+        (2023, 1, 0, 2, 2, 1.0), (2023, 1, 1, 2, 1, 0.5), (2023, 1, 13, 2, 1, 0.5)]

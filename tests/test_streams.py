@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import ratings as R
+from tessera.plans.reference_sql import REFERENCE_SQL
 from tessera.plans.text import review_token_table
 from tessera.sources.tables import read_table
 from tessera.streaming import commerce as SC
 from tessera.streaming import ratings as SR
 from tessera.streaming import text as ST
 from tessera.streaming.store import table_stream
-from tests.conftest import as_multiset
+from tests.conftest import as_multiset, duck_for
 
 
 def _split_by_shard(spark, base, folder):
@@ -131,3 +133,28 @@ def test_word_count_stream_equals_token_table(spark, sf001, tmp_path):
     got = ST.word_counts_stream(spark, table_stream(spark, sf001, "hotel_reviews"), stop, str(tmp_path / "w"))
     expected = review_token_table(reviews, stop).groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
+
+
+@pytest.mark.parametrize("first", ["hotel_reviews", "review_posts"])
+def test_aspect_windows_in_any_order_of_arrival(spark, sf001, tmp_path, first):
+    """One stream arrives a whole run before the other, whose rows come in two runs."""
+    names = ["hotel_reviews", "review_posts"]
+    tables = {name: read_table(spark, sf001, name) for name in names}
+    second = names[1 - names.index(first)]
+    half = F.col("id") % 2 == 0
+
+    def arrive(name, rows):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    def run():
+        return ST.aspect_windows_stream(spark, *[table_stream(spark, str(tmp_path), n) for n in names], str(tmp_path / "work"))
+
+    arrive(first, tables[first])
+    arrive(second, tables[second].limit(0))
+    assert run().count() == 0
+    arrive(second, tables[second].where(half))
+    run()
+    arrive(second, tables[second].where(~half))
+    run()
+    expected = duck_for(sf001).execute(REFERENCE_SQL["aspect_sentiment_stream_windows"]).fetchall()
+    assert as_multiset(run().collect()) == as_multiset(expected)
