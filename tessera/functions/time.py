@@ -38,7 +38,7 @@ def calendar_days_between(end: Column | str, start: Column | str) -> Column:
 
 
 # 'yyyy-MM-dd HH:mm' with optional ':ss'; groups: year, month, day, hour, minute, seconds.
-MINUTE_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$"
+MINUTE_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?\z"
 
 
 def parse_minute_timestamp(text: Column | str) -> Column:

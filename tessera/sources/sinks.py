@@ -12,6 +12,14 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # NULL is written as this unquoted marker, so that it stays distinct from the empty string,
 # which is written as a quoted "" (the CSV reader cannot tell an unquoted empty field from "").
 CSV_NULL_MARKER = "\\N"
+# Text that looks like the marker, with any number of backslashes, is written with one more.
+_MARKER_TEXT = r"\A\\+N\z"
+
+
+def _map_text(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to the values of text columns that look like the NULL marker."""
+    return df.select(*[F.when(F.col(f"`{c}`").rlike(_MARKER_TEXT), change(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")).alias(c)
+                       if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes])
 
 
 def sink_report_text(df: DataFrame, path: str, line_col: str = "line", order: Sequence[str] | None = None,
@@ -49,7 +57,7 @@ def sink_csv_header(df: DataFrame, path: str, limit: int | None = None, mode: st
     with the table's schema via :func:`read_csv_header`.
     """
     out = df.limit(limit) if limit is not None else df
-    (out.write.mode(mode)
+    (_map_text(out, lambda text: F.concat(F.lit("\\"), text)).write.mode(mode)
      .options(header=True, quote='"', escape='"', quoteAll=False, emptyValue='""', nullValue=CSV_NULL_MARKER,
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
               timestampFormat=CSV_TIMESTAMP_FORMAT, timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
@@ -59,10 +67,11 @@ def sink_csv_header(df: DataFrame, path: str, limit: int | None = None, mode: st
 
 def read_csv_header(spark, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`sink_csv_header` back with the table's schema."""
-    return (spark.read.schema(schema)
+    back = (spark.read.schema(schema)
             .options(header=True, quote='"', escape='"', multiLine=True, emptyValue="", nullValue=CSV_NULL_MARKER,
                      mode="FAILFAST",
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                      timestampFormat=CSV_TIMESTAMP_FORMAT, timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
                      dateFormat="yyyy-MM-dd")
             .csv(path))
+    return _map_text(back, lambda text: F.substring(text, F.lit(2), F.length(text)))

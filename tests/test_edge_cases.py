@@ -15,7 +15,7 @@ from tessera.functions.bands import age_band_five, age_band_four
 from tessera.functions.format import two_decimals, two_decimals_or_na
 from tessera.functions.numeric import half_up_ratio, whole_part_score
 from tessera.functions.text import tokens
-from tessera.functions.time import epoch_utc_year
+from tessera.functions.time import epoch_utc_year, parse_minute_timestamp
 from tessera.plans import commerce as C
 from tessera.plans import ratings as R
 from tessera.plans import text as T
@@ -327,3 +327,8 @@ def test_months_since_the_first_purchase(spark):
     people = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "x"), ("c", "x"), ("a", "y"), (None, "z")], "customer_trx_id string, subscriber_id string")
     assert sorted(map(tuple, cohort_retention(orders, people).collect())) == [
         (2023, 1, 0, 2, 2, 1.0), (2023, 1, 1, 2, 1, 0.5), (2023, 1, 13, 2, 1, 0.5)]
+
+
+def test_a_time_followed_by_a_line_break_is_no_time(spark):
+    rows = spark.createDataFrame([("2024-01-01 10:00",), ("2024-01-01 10:00\n",), ("2024-01-01 10:00:30",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_minute_timestamp("t")).collect()] == [False, True, False]

@@ -9,7 +9,7 @@ from tessera.plans.ratings import valid_ratings
 from tessera.plans.text import clean_word_list
 from tessera.sources.delimited import (column_types, scan_csv_inferred, scan_delimited_lines, scan_mixed_delimiter,
                                        scan_typed_delimited, scan_word_list)
-from tessera.sources.sinks import CSV_NULL_MARKER, sink_csv_header
+from tessera.sources.sinks import CSV_NULL_MARKER, read_csv_header, sink_csv_header
 from tessera.sources.tables import read_table
 from tests.conftest import as_multiset
 
@@ -99,3 +99,10 @@ def test_word_list_scan(spark, sf001, tmp_path):
     words.select(F.col("word").alias("value")).coalesce(1).write.text(str(tmp_path / "w"))
     back = scan_word_list(spark, str(tmp_path / "w"))
     assert as_multiset(back.collect()) == as_multiset(clean_word_list(words).collect())
+
+
+def test_text_that_looks_like_the_null_marker(spark, tmp_path):
+    rows = [(1, "\\N"), (2, "\\\\N"), (3, None), (4, ""), (5, "N"), (6, "\\N\n"), (7, "a\\N")]
+    table = spark.createDataFrame(rows, "id int, text string")
+    sink_csv_header(table, str(tmp_path / "t"))
+    assert sorted(map(tuple, read_csv_header(spark, str(tmp_path / "t"), table.schema).collect())) == rows
