@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from tessera.llm import arrays
 from tessera.llm.tables import hash_filter, may_hold, saved
 
+#: Tokens of the corpus for each bucket of runs, which a task counts together.
+BUCKET_TOKENS = 1 << 21
 #: The token that closes every text.
 END = np.uint64(0x5DEECE66D)
 
@@ -79,43 +82,59 @@ def _runs(rows: np.ndarray, tokens: np.ndarray, longest: int) -> Iterator[tuple[
         yield keys, rows[n - 1:] == rows[:len(keys)]
 
 
-def _count_runs(length: int, shorter: np.ndarray | None):
-    """Task function: counts of the runs of one length whose two shorter runs the filter may hold."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for _, data, offsets in arrays.text_slices(batch.column(0)):
-                *before, (keys, whole) = _runs(*_stream(data, offsets), length)
-                if before:
-                    often = may_hold(shorter, before[-1][0])
-                    whole = whole & often[:-1] & often[1:]
-                found.append(keys[whole])
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([arrays.signed(keys), pa.array(n)], ["key", "n"])
-    return scan
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the single words of each batch of texts."""
+    for batch in batches:
+        found = [np.zeros(0, np.uint64), *(_stream(data, offsets)[1] for _, data, offsets in arrays.text_slices(batch.column(0)))]
+        keys, n = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.RecordBatch.from_arrays([arrays.signed(keys), pa.array(n)], ["key", "n"])
 
 
-def _link_runs(filters: list[np.ndarray]):
-    """Task function: the runs of two and more words that the filters may hold, without their last and first word."""
+def _count_runs(length: int, shorter: np.ndarray, buckets: int):
+    """Task function: counts of the runs of one length whose two shorter runs the filter may hold.
+
+    A run is given by its context and its last word. A row holds all runs of a batch that fall into one bucket,
+    ordered by context, which takes much less room in a shuffle than a row for each run.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[] for _ in filters]
+            found = [np.zeros((3, 0), np.uint64)]
             for _, data, offsets in arrays.text_slices(batch.column(0)):
-                runs = list(_runs(*_stream(data, offsets), len(filters) + 1))
-                for out, held, (shorter, _), (keys, whole) in zip(found, filters, runs, runs[1:], strict=False):
-                    at = np.flatnonzero(whole)
-                    at = at[may_hold(held, keys[at])]
-                    at = at[np.unique(keys[at], return_index=True)[1]]
-                    out.append(np.stack([keys[at], shorter[at], shorter[at + 1]]))
-            for length, out in enumerate(found, 2):
-                if out:
-                    links = np.concatenate(out, axis=1)
-                    links = links[:, np.unique(links[0], return_index=True)[1]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(links.shape[1], length, np.int32)), *map(arrays.signed, links)],
-                                                     ["length", "key", "context", "suffix"])
+                rows, tokens = _stream(data, offsets)
+                *_, (contexts, _), (keys, whole) = _runs(rows, tokens, length)
+                often = may_hold(shorter, contexts)
+                at = np.flatnonzero(whole & often[:-1] & often[1:])
+                found.append(np.stack([keys[at], contexts[at], tokens[at + length - 1]]))
+            keys, contexts, tokens = np.concatenate(found, axis=1)
+            _, first, n = np.unique(keys, return_index=True, return_counts=True)
+            bucket = ((keys[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((contexts[first], bucket))
+            used, starts = np.unique(bucket[order], return_index=True)
+            cuts = np.r_[starts, len(order)].astype(np.int64)
+            blobs = [pa.Array.from_buffers(pa.large_binary(), len(used), [None, pa.py_buffer(cuts * 8), pa.py_buffer(values)]).cast(pa.binary())
+                     for values in (contexts[first][order], tokens[first][order], n[order])]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *blobs], ["bucket", "contexts", "tokens", "counts"])
     return scan
 
 
+def _frequent(least: int):
+    """Group function: the runs of a bucket that are counted ``least`` times in all."""
+    def add(table: pa.Table) -> pa.Table:
+        contexts, tokens, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("contexts", "tokens", "counts"))
+        keys, first, place = np.unique(_longer(contexts, tokens), return_index=True, return_inverse=True)
+        n = np.bincount(place, n, len(keys)).astype(np.int64)
+        often = n >= least
+        return pa.table({"key": arrays.signed(keys[often]), "n": n[often], "context": arrays.signed(contexts[first[often]]),
+                         "token": arrays.signed(tokens[first[often]])})
+    return add
+
+
+def _suffix(suffix_of_context: pd.Series, token: pd.Series) -> pd.Series:
+    """A run without its first word: the context without it, and the last word behind."""
+    context, last = (x.to_numpy(np.int64).view(np.uint64) for x in (suffix_of_context, token))
+    return pd.Series(_longer(context, last).view(np.int64))
+
+
 def _filter(rows: DataFrame) -> np.ndarray:
     """A filter of the keys of ``rows`` with 32 bits or more for each, up to 32 MB."""
     return hash_filter(rows, "key", 1 << min(28, max(16, (32 * rows.count()).bit_length())))
@@ -124,12 +143,15 @@ def _filter(rows: DataFrame) -> np.ndarray:
 def _level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep the contexts of one length that pass the test.
 
-    ``runs`` has ``key``, ``n``, ``context`` and ``suffix``; ``shorter`` has ``key``, ``n`` and ``score`` of the
-    runs that are one word shorter. Returns the runs with their ``score`` and their weight ``own``, which is
+    ``runs`` has ``key``, ``n``, ``context`` and ``token``; ``shorter`` has ``key``, ``n``, ``score`` and ``suffix`` (the key
+    without the first word; single words have no such column) of the runs that are one word shorter. Returns the runs with their ``score`` and their weight ``own``, which is
     NULL if the context is not kept, and the kept contexts with their weight ``rest``.
     """
-    rows = saved(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("score").alias("parent")), "suffix").join(
-        shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").drop("suffix"), "tree-runs")
+    words = "suffix" not in shorter.columns
+    contexts = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"), *([] if words else [F.col("suffix").alias("rest_of_context")]))
+    linked = runs.join(contexts, "context").withColumn("suffix", F.col("token") if words else F.pandas_udf(_suffix, "bigint")("rest_of_context", "token"))
+    parents = shorter.select(F.col("key").alias("suffix"), F.col("score").alias("parent"))
+    rows = saved(linked.join(parents, "suffix").select("key", "n", "context", "total", "suffix", "parent"), "tree-runs")
     share, expected = F.col("n") / F.col("total"), F.pow(F.lit(10.0), "parent")
     sums = rows.groupBy("context", "total").agg(
         F.count("*").alias("size"), (1 - F.sum(share)).alias("left"), F.greatest(1 - F.sum(expected), F.lit(1e-9)).alias("left_expected"),
@@ -139,7 +161,7 @@ def _level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
         "context", "total", F.log10((1 - F.col("listed")) / F.col("left_expected")).alias("rest")), "tree-contexts")
     score = F.log10((F.col("n") - 0.5) / F.col("total"))
     return saved(rows.join(kept.drop("total"), "context", "left").select(
-        "key", "n", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(score).alias("score"),
+        "key", "n", "suffix", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(score).alias("score"),
         (score - F.col("parent") - F.col("rest")).alias("own")), "tree-scores"), kept
 
 
@@ -153,27 +175,25 @@ def fit_suffix_tree(texts: DataFrame, text: str = "text", depth: int = 3, least:
     """
     rows = texts.select(F.col(text).alias("text"))
 
-    def count(length: int, shorter: np.ndarray | None = None) -> DataFrame:
-        return rows.mapInArrow(_count_runs(length, shorter), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-
-    words = saved(count(1), "word-counts")
+    words = saved(rows.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct, ones, twos = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = ones / (ones + 2 * twos) if ones and twos else 0.5
     unseen = float(np.log10(max(discount * distinct, 1e-9) / total)) if total else 0.0
 
     counts, filters = [], [_filter(words.where(F.col("n") >= least))]
+    buckets = 1 + total // BUCKET_TOKENS
     for length in range(2, depth + 2):
-        counts.append(saved(count(length, filters[-1]).where(F.col("n") >= least), "run-counts"))
+        packed = rows.mapInArrow(_count_runs(length, filters[-1], buckets), "bucket bigint, contexts binary, tokens binary, counts binary")
+        counts.append(saved(packed.groupBy("bucket").applyInArrow(
+            _frequent(least), "key bigint, n bigint, context bigint, token bigint"), "run-counts"))
         filters.append(_filter(counts[-1]))
-    links = saved(rows.mapInArrow(_link_runs(filters[1:]), "length int, key bigint, context bigint, suffix bigint").groupBy(
-        "length", "key").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix")), "run-links")
 
     none = F.lit(0.0)
     shorter = words.withColumn("score", F.log10((F.col("n") - discount) / max(1, total)))
     weights = [shorter.select("key", F.col("n").alias("seen"), "n", (F.col("score") - unseen).alias("own"), none.alias("rest"))]
-    for length, found in enumerate(counts, 2):
-        shorter, kept = _level(found.join(links.where(F.col("length") == length).drop("length"), "key"), shorter)
+    for found in counts:
+        shorter, kept = _level(found, shorter)
         weights += [shorter.where("own is not null").select("key", F.col("n").alias("seen"), F.lit(0).alias("n"), "own", none.alias("rest")),
                     kept.select(F.col("context").alias("key"), F.col("total").alias("seen"), F.lit(0).alias("n"), none.alias("own"), "rest")]
     table = reduce(DataFrame.unionAll, weights)
