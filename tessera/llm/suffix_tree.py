@@ -30,6 +30,8 @@ from tessera.llm.tables import hash_filter, may_hold, saved
 
 #: Tokens of the corpus for each bucket of runs, which a task counts together.
 BUCKET_TOKENS = 1 << 21
+#: Runs that a task counts at once.
+_TOGETHER = 1 << 20
 #: The token that closes every text.
 END = np.uint64(0x5DEECE66D)
 
@@ -93,27 +95,35 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_runs(length: int, shorter: np.ndarray, buckets: int):
     """Task function: counts of the runs of one length whose two shorter runs the filter may hold.
 
-    A run is given by its context and its last word. A row holds all runs of a batch that fall into one bucket,
-    ordered by context, which takes much less room in a shuffle than a row for each run.
+    A run is given by its context and its last word. A row holds many runs of one bucket, ordered by context, which takes much less room in a shuffle than a row for each run.
     """
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, contexts, tokens = np.concatenate(found, axis=1)
+        found.clear()
+        _, first, n = np.unique(keys, return_index=True, return_counts=True)
+        bucket = ((keys[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((contexts[first], bucket))
+        used, starts = np.unique(bucket[order], return_index=True)
+        cuts = np.r_[starts, len(order)].astype(np.int64)
+        blobs = [pa.Array.from_buffers(pa.large_binary(), len(used), [None, pa.py_buffer(cuts * 8), pa.py_buffer(values)]).cast(pa.binary())
+                 for values in (contexts[first[order]], tokens[first[order]], n[order])]
+        return pa.RecordBatch.from_arrays([pa.array(used), *blobs], ["bucket", "contexts", "tokens", "counts"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            found = [np.zeros((3, 0), np.uint64)]
             for _, data, offsets in arrays.text_slices(batch.column(0)):
                 rows, tokens = _stream(data, offsets)
                 *_, (contexts, _), (keys, whole) = _runs(rows, tokens, length)
                 often = may_hold(shorter, contexts)
                 at = np.flatnonzero(whole & often[:-1] & often[1:])
                 found.append(np.stack([keys[at], contexts[at], tokens[at + length - 1]]))
-            keys, contexts, tokens = np.concatenate(found, axis=1)
-            _, first, n = np.unique(keys, return_index=True, return_counts=True)
-            bucket = ((keys[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.lexsort((contexts[first], bucket))
-            used, starts = np.unique(bucket[order], return_index=True)
-            cuts = np.r_[starts, len(order)].astype(np.int64)
-            blobs = [pa.Array.from_buffers(pa.large_binary(), len(used), [None, pa.py_buffer(cuts * 8), pa.py_buffer(values)]).cast(pa.binary())
-                     for values in (contexts[first][order], tokens[first][order], n[order])]
-            yield pa.RecordBatch.from_arrays([pa.array(used), *blobs], ["bucket", "contexts", "tokens", "counts"])
+                size += len(at)
+                if size >= _TOGETHER:
+                    yield packed(found)
+                    size = 0
+        if found:
+            yield packed(found)
     return scan
 
 
