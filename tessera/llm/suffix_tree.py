@@ -22,6 +22,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +96,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_runs(length: int, shorter: np.ndarray, buckets: int):
     """Task function: counts of the runs of one length whose two shorter runs the filter may hold.
 
-    A run is given by its context and its last word. A row holds many runs of one bucket, ordered by context, which takes much less room in a shuffle than a row for each run.
+    A run is given by its context and its last word. A row holds many runs of one bucket, ordered by context,
+    which takes much less room in a shuffle than a row for each run.
     """
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
         keys, contexts, tokens = np.concatenate(found, axis=1)
@@ -222,7 +224,7 @@ def _score(shared):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
-        ids = np.random.default_rng()
+        next_row = TaskContext.get().partitionId() << 40
         base, weight = np.log10(tree.counts + 1), tree.own + tree.rest
         for batch in batches:
             for first, data, offsets in arrays.text_slices(batch.column(1)):
@@ -246,12 +248,13 @@ def _score(shared):
                 ends = np.searchsorted(rare_rows[new], np.arange(size + 1)).astype(np.int32)
                 n_tokens = np.bincount(rows, minlength=size)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, size), pa.array(ids.integers(-1 << 63, (1 << 63) - 1, size)),
+                    batch.column(0).slice(first, size), pa.array(np.arange(next_row, next_row + size)),
                     pa.array(n_tokens), pa.array(np.bincount(often, tree.counts[at] > 0, size).astype(np.int64)),
                     pa.array(np.bincount(often, base[at], size), pa.float64()),
                     pa.array(n_tokens * tree.unseen + np.bincount(often, weight[at], size)),
                     pa.ListArray.from_arrays(pa.array(ends), entries).cast(kind)],
                     ["id", "row", "n_tokens", "n_known", "base", "score", "rare"])
+                next_row += size
     return scan
 
 
