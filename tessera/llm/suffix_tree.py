@@ -32,7 +32,7 @@ from tessera.llm.tables import hash_filter, may_hold, saved
 #: Tokens of the corpus for each bucket of runs, which a task counts together.
 BUCKET_TOKENS = 1 << 21
 #: Runs that a task counts at once.
-_TOGETHER = 1 << 20
+_TOGETHER = 3 << 18
 #: The token that closes every text.
 END = np.uint64(0x5DEECE66D)
 
@@ -148,8 +148,8 @@ def _suffix(suffix_of_context: pd.Series, token: pd.Series) -> pd.Series:
 
 
 def _filter(rows: DataFrame) -> np.ndarray:
-    """A filter of the keys of ``rows`` with 32 bits or more for each, up to 32 MB."""
-    return hash_filter(rows, "key", 1 << min(28, max(16, (32 * rows.count()).bit_length())))
+    """A filter of the keys of ``rows`` with 16 bits or more for each, up to 32 MB."""
+    return hash_filter(rows, "key", 1 << min(28, max(16, (16 * rows.count()).bit_length())))
 
 
 def _level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
