@@ -30,9 +30,9 @@ from tessera.llm import arrays
 from tessera.llm.tables import hash_filter, may_hold, saved
 
 #: Tokens of the corpus for each bucket of runs, which a task counts together.
-BUCKET_TOKENS = 1 << 21
+BUCKET_TOKENS = 1 << 20
 #: Runs that a task counts at once.
-_TOGETHER = 3 << 18
+_TOGETHER = 1 << 18
 #: The token that closes every text.
 END = np.uint64(0x5DEECE66D)
 
@@ -86,11 +86,11 @@ def _runs(rows: np.ndarray, tokens: np.ndarray, longest: int) -> Iterator[tuple[
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the single words of each batch of texts."""
+    """Counts of the single words of some megabytes of text at a time."""
     for batch in batches:
-        found = [np.zeros(0, np.uint64), *(_stream(data, offsets)[1] for _, data, offsets in arrays.text_slices(batch.column(0)))]
-        keys, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_arrays([arrays.signed(keys), pa.array(n)], ["key", "n"])
+        for _, data, offsets in arrays.text_slices(batch.column(0), 4 * arrays.SLICE_BYTES):
+            keys, n = np.unique(_stream(data, offsets)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([arrays.signed(keys), pa.array(n)], ["key", "n"])
 
 
 def _count_runs(length: int, shorter: np.ndarray, buckets: int):
