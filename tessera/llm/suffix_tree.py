@@ -54,13 +54,12 @@ def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
 class SuffixTree:
     """The corpus totals, the weights of frequent runs by sorted ``keys``, and a filter of all runs with weights.
 
-    ``counts`` is 0 for runs of several words. ``own`` is what a run changes for its last word, and
-    ``rest`` what it changes for the next one. A single word changes the score of an unseen word, ``unseen``.
+    ``counts`` is 0 for runs of several words. ``weights`` add up what a run changes for its last word and
+    what it changes for the next one. A single word changes the score of an unseen word, ``unseen``.
     """
     keys: np.ndarray
     counts: np.ndarray
-    own: np.ndarray
-    rest: np.ndarray
+    weights: np.ndarray
     known: np.ndarray
     total: int
     distinct: int
@@ -211,8 +210,8 @@ def fit_suffix_tree(texts: DataFrame, text: str = "text", depth: int = 3, least:
     table = reduce(DataFrame.unionAll, weights)
     often = table.where(F.col("seen") >= total * shared).drop("seen").toArrow()
     keys, at = np.unique(often["key"].to_numpy().view(np.uint64), return_inverse=True)
-    n, own, rest = (np.bincount(at, often[c].to_numpy(), len(keys)).astype(float) for c in ("n", "own", "rest"))
-    return SuffixTree(keys, n, own, rest, _filter(table), total, distinct, unseen, depth), table
+    own, rest = (np.bincount(at, often[c].to_numpy(), len(keys)) for c in ("own", "rest"))
+    return SuffixTree(keys, np.bincount(at, often["n"].to_numpy(), len(keys)).astype(np.int64), own + rest, _filter(table), total, distinct, unseen, depth), table
 
 
 _SCORED = "row bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<key: bigint, times: int>>"
@@ -225,7 +224,6 @@ def _score(shared):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
         next_row = TaskContext.get().partitionId() << 40
-        base, weight = np.log10(tree.counts + 1), tree.own + tree.rest
         for batch in batches:
             for first, data, offsets in arrays.text_slices(batch.column(1)):
                 size = len(offsets) - 1
@@ -250,8 +248,8 @@ def _score(shared):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, size), pa.array(np.arange(next_row, next_row + size)),
                     pa.array(n_tokens), pa.array(np.bincount(often, tree.counts[at] > 0, size).astype(np.int64)),
-                    pa.array(np.bincount(often, base[at], size), pa.float64()),
-                    pa.array(n_tokens * tree.unseen + np.bincount(often, weight[at], size)),
+                    pa.array(np.bincount(often, np.log10(tree.counts[at] + 1), size), pa.float64()),
+                    pa.array(n_tokens * tree.unseen + np.bincount(often, tree.weights[at], size)),
                     pa.ListArray.from_arrays(pa.array(ends), entries).cast(kind)],
                     ["id", "row", "n_tokens", "n_known", "base", "score", "rare"])
                 next_row += size
