@@ -177,7 +177,7 @@ def _level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_suffix_tree(texts: DataFrame, text: str = "text", depth: int = 3, least: int = 4,
-                    shared: float = 2e-7) -> tuple[SuffixTree, DataFrame]:
+                    shared: float = 5e-7) -> tuple[SuffixTree, DataFrame]:
     """Learn a tree from all rows of ``texts``; also returns the table of all weights.
 
     Runs of up to ``depth`` words and a successor take part when seen ``least`` times, at any size of the
