@@ -225,7 +225,6 @@ def _score(shared):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
         next_row = TaskContext.get().partitionId() << 40
-        base, weight = np.log10(tree.counts + 1), tree.own + tree.rest
         for batch in batches:
             for first, data, offsets in arrays.text_slices(batch.column(1)):
                 size = len(offsets) - 1
@@ -250,8 +249,8 @@ def _score(shared):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, size), pa.array(np.arange(next_row, next_row + size)),
                     pa.array(n_tokens), pa.array(np.bincount(often, tree.counts[at] > 0, size).astype(np.int64)),
-                    pa.array(np.bincount(often, base[at], size), pa.float64()),
-                    pa.array(n_tokens * tree.unseen + np.bincount(often, weight[at], size)),
+                    pa.array(np.bincount(often, np.log10(tree.counts[at] + 1), size), pa.float64()),
+                    pa.array(n_tokens * tree.unseen + np.bincount(often, tree.own[at] + tree.rest[at], size)),
                     pa.ListArray.from_arrays(pa.array(ends), entries).cast(kind)],
                     ["id", "row", "n_tokens", "n_known", "base", "score", "rare"])
                 next_row += size
