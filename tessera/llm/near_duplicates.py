@@ -52,9 +52,14 @@ def _sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> list[np.ndarra
             for i, (n, b) in enumerate(zip(size, begin, strict=True))]
 
 
-def _chunks(items: np.ndarray, band: int, differing: int) -> tuple[np.ndarray, int]:
-    """Keys of the chunks that are not empty, or of all where those are too few; how many a similar text shares."""
+def _chunks(items: np.ndarray, band: int, differing: int, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of the chunks that are not empty, or of all where those are too few; how many a similar text shares.
+
+    ``differing`` is the bound of the band. A small set differs from its similar ones by less, so its own size
+    bounds it further. Else many small sets would need their empty chunks, which all of them share.
+    """
     n = int(differing * SPARE) + 4
+    differing = min(differing, (100 - percent) * len(items) // percent)
     place = (arrays.mix(items + np.uint64(band)) % np.uint64(n)).astype(np.int64)
     order = np.argsort(place)
     filled, starts = np.unique(place[order], return_index=True)
@@ -81,7 +86,7 @@ def _sketches(shingle: int, percent: int):
                     codes.append(int(code.view(np.int64)[0]))
                     bands.append([{"place": int(arrays.mix(code + np.uint64(b)).view(np.int64)[0]), "need": need,
                                    "keys": keys.view(np.int64)}
-                                  for b in used for keys, need in [_chunks(items, b, int(differing[b]))]])
+                                  for b in used for keys, need in [_chunks(items, b, int(differing[b]), percent)]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()),
                      pa.array(bands, band_type)], ["id", "n_shingles", "code", "bands"])

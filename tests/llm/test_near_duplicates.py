@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
-from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.near_duplicates import _bands, _chunks, near_duplicate_groups
 from tests.llm.conftest import ODD_TEXTS, prose
 
 
@@ -44,3 +45,13 @@ def test_equals_the_comparison_of_all_pairs(documents, rng, monkeypatch, n, perc
 
 def test_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_without_a_common_shingle_share_no_key(percent):
+    firsts, differing = _bands(percent)
+    numbers = np.random.default_rng(3)
+    for band in range(12, 20):
+        for size in {-(-percent * int(firsts[band]) // 100), int(firsts[band]), int(firsts[band + 1]) - 1}:
+            one, other = (_chunks(numbers.integers(0, 1 << 63, size, np.uint64), band, int(differing[band]), percent)[0] for _ in "ab")
+            assert not set(one.tolist()) & set(other.tolist()), (band, size)
