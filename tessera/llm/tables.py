@@ -6,26 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import new_work_dir
+from tessera.session import saved
 
-#: Spark's setting to delete shuffle files at the end of a query.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return the written table.
-
-    Later steps read the table instead of repeating the work, also after executors are lost. So the shuffle files
-    behind it go as soon as it is written, and a job of many steps needs no more disk than its largest one and the tables.
-    """
-    spark = df.sparkSession
-    path, before = new_work_dir(spark, purpose), spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.parquet(path)
+__all__ = ["hash_filter", "may_hold", "packed_bits", "saved"]
 
 
 def packed_bits(rows: DataFrame, word: str, bits: str, size: int) -> np.ndarray:
