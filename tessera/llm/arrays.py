@@ -101,7 +101,7 @@ def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray, kinds: n
     while i < len(starts):  # the sums of a long text are made for about SLICE_BYTES of it at once
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SLICE_BYTES, "right")))
         part = data[starts[i]:ends[j - 1]]
-        powers, inverses = _scale(max(len(part), SLICE_BYTES) + 1)
+        powers, inverses = _scale(1 << len(part).bit_length())
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_codes[part] * powers[:len(part)], out=total[1:])
         first, end = starts[i:j] - starts[i], ends[i:j] - starts[i]

@@ -10,7 +10,7 @@ Every run of words seen a fixed number of times takes part, so the tree grows wi
 It is a table of weights: what a listed run changes in the score of its last word, and what a
 kept context changes for the word behind it. The score of a text is the sum of the weights
 of its runs. The weights of frequent runs are broadcast, in bounded number; the others are joined
-to the texts that need them, and as such runs are rare, no join key is hot.
+to the texts that need them, in a few passes to save disk, and as such runs are rare, no join key is hot.
 """
 
 from __future__ import annotations
@@ -31,8 +31,12 @@ from tessera.llm.tables import hash_filter, may_hold, saved
 
 #: Tokens of the corpus for each bucket of runs, which a task counts together.
 BUCKET_TOKENS = 1 << 20
-#: Runs that a task counts at once.
+#: Runs that a task counts at once; of single words, four times as many.
 _TOGETHER = 1 << 18
+#: Bytes of text that a task looks through at once. Its arrays take over a hundred times as much, and stay with idle workers.
+_SLICE = arrays.SLICE_BYTES // 4
+#: Passes in which rare runs are joined with their weights, each with an equal share of the runs.
+_PASSES = 4
 #: The token that closes every text.
 END = np.uint64(0x5DEECE66D)
 
@@ -87,10 +91,21 @@ def _runs(rows: np.ndarray, tokens: np.ndarray, longest: int) -> Iterator[tuple[
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the single words of some megabytes of text at a time."""
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(found), return_counts=True)
+        found.clear()
+        return pa.RecordBatch.from_arrays([arrays.signed(keys), pa.array(n)], ["key", "n"])
+
+    found, size = [], 0
     for batch in batches:
-        for _, data, offsets in arrays.text_slices(batch.column(0), 4 * arrays.SLICE_BYTES):
-            keys, n = np.unique(_stream(data, offsets)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([arrays.signed(keys), pa.array(n)], ["key", "n"])
+        for _, data, offsets in arrays.text_slices(batch.column(0), _SLICE):
+            found.append(_stream(data, offsets)[1])
+            size += len(found[-1])
+            if size >= 4 * _TOGETHER:
+                yield counted(found)
+                size = 0
+    if found:
+        yield counted(found)
 
 
 def _count_runs(length: int, shorter: np.ndarray, buckets: int):
@@ -114,7 +129,7 @@ def _count_runs(length: int, shorter: np.ndarray, buckets: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
-            for _, data, offsets in arrays.text_slices(batch.column(0)):
+            for _, data, offsets in arrays.text_slices(batch.column(0), _SLICE):
                 rows, tokens = _stream(data, offsets)
                 *_, (contexts, _), (keys, whole) = _runs(rows, tokens, length)
                 often = may_hold(shorter, contexts)
@@ -226,7 +241,7 @@ def _score(shared):
         tree = shared.value
         next_row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for first, data, offsets in arrays.text_slices(batch.column(1)):
+            for first, data, offsets in arrays.text_slices(batch.column(1), _SLICE):
                 size = len(offsets) - 1
                 rows, tokens = _stream(data, offsets)
                 owners, keys = [], []
@@ -269,12 +284,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree, weights: DataFrame, doc_id: s
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     scored = saved(rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(tree)),
                                    f"id {rows.schema['id'].dataType.simpleString()}, {_SCORED}"), "text-scores")
-    times = F.col("times")
-    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.key", "r.times").join(weights, "key").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more_known"),
-        F.sum(times * F.log10(F.col("n") + 1)).alias("more_base"),
-        F.sum(times * (F.col("own") + F.col("rest"))).alias("more_score"))
-    more = {c: F.coalesce(c, F.lit(0)) for c in ("more_known", "more_base", "more_score")}
+    entries = scored.select("row", F.explode("rare").alias("r")).select("row", "r.key", "r.times")
+    times, parts = F.col("times"), []
+    for i in range(_PASSES):
+        share = F.pmod("key", F.lit(_PASSES)) == i
+        parts.append(saved(entries.where(share).join(weights.where(share), "key").groupBy("row").agg(
+            F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more_known"),
+            F.sum(times * F.log10(F.col("n") + 1)).alias("more_base"),
+            F.sum(times * (F.col("own") + F.col("rest"))).alias("more_score")), "rare-scores"))
+    sums = ("more_known", "more_base", "more_score")
+    rare = reduce(DataFrame.unionAll, parts).groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
+    more = {c: F.coalesce(c, F.lit(0)) for c in sums}
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(doc_id), "n_tokens", (F.col("n_known") + more["more_known"]).alias("n_known"),
         (F.col("base") + more["more_base"] - F.col("n_tokens") * float(np.log10(tree.total + tree.distinct + 1))).alias("base_score"),

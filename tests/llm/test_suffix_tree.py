@@ -80,3 +80,19 @@ def test_no_training_text(documents):
     tree, counts = fit_suffix_tree(documents([]))
     row, = score_texts(documents(["a b"]), tree, counts).collect()
     assert (row["n_tokens"], row["n_known"], row["base_score"], row["score"]) == (3, 0, 0, 0)
+
+
+def test_scores_need_no_shuffle_of_all_rare_runs_at_once(documents, rng, monkeypatch):
+    import tessera.llm.suffix_tree as module
+    seen = documents([" ".join(rng.choice(["of the house", "in a garden", prose(rng, 2, 50)]) for _ in range(60)) for _ in range(90)])
+    tree, weights = fit_suffix_tree(seen, shared=2.0)
+    written = []
+
+    def saved(rows, purpose):
+        written.append((purpose, real(rows, purpose)))
+        return written[-1][1]
+    real = module.saved
+    monkeypatch.setattr(module, "saved", saved)
+    assert score_texts(seen, tree, weights).count() == 90
+    known = [rows.agg({"more_known": "sum"}).first()[0] for purpose, rows in written if purpose == "rare-scores"]
+    assert len(known) > 1 and max(known) < 0.7 * sum(known)

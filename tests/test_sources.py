@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, _parse_datatype_string
 
 from tessera.plans.ratings import valid_ratings
 from tessera.plans.text import clean_word_list
+from tessera.session import saved
 from tessera.sources.delimited import (column_types, scan_csv_inferred, scan_delimited_lines, scan_mixed_delimiter,
                                        scan_typed_delimited, scan_word_list)
 from tessera.sources.sinks import CSV_NULL_MARKER, read_csv_header, sink_csv_header
@@ -106,3 +108,14 @@ def test_text_that_looks_like_the_null_marker(spark, tmp_path):
     table = spark.createDataFrame(rows, "id int, text string")
     sink_csv_header(table, str(tmp_path / "t"))
     assert sorted(map(tuple, read_csv_header(spark, str(tmp_path / "t"), table.schema).collect())) == rows
+
+
+def test_saved_tables_pass_long_texts_to_workers_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    times = F.when(F.col("id") == 30, 500_000).otherwise(20_000)
+    texts = spark.range(60, numPartitions=1).select(F.repeat(F.lit("long text "), times).alias("text"))
+    found = [r["n"] for r in saved(texts.mapInArrow(sizes, "n bigint"), "batch-sizes").collect()]
+    assert sum(found) == 60 and max(found) <= 12
