@@ -9,8 +9,9 @@ suffix, so every state sums to one.
 Every run of words seen a fixed number of times takes part, so the tree grows with the corpus.
 It is a table of weights: what a listed run changes in the score of its last word, and what a
 kept context changes for the word behind it. The score of a text is the sum of the weights
-of its runs. The weights of frequent runs are broadcast, in bounded number; the others are joined
-to the texts that need them, in a few passes to save disk, and as such runs are rare, no join key is hot.
+of its runs. The weights of frequent runs are broadcast, in bounded number. The others stay in a table, dealt
+to buckets by a hash of the run, and texts send the runs that they need looked up to these buckets. Runs are
+counted in a few passes over the texts, and texts are scored in shares, so that neither needs much disk at once.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import arrays
-from tessera.llm.tables import hash_filter, may_hold, saved
+from tessera.llm.tables import discard, hash_filter, may_hold, saved
 
 #: Tokens of the corpus for each bucket of runs, which a task counts together.
 BUCKET_TOKENS = 1 << 20
@@ -35,8 +36,12 @@ BUCKET_TOKENS = 1 << 20
 _TOGETHER = 1 << 18
 #: Bytes of text that a task looks through at once. Its arrays take over a hundred times as much, and stay with idle workers.
 _SLICE = arrays.SLICE_BYTES // 4
-#: Passes in which rare runs are joined with their weights, each with an equal share of the runs.
+#: Passes in which runs of one length are counted, each with an equal share of the buckets.
+_COUNT_PASSES = 2
+#: Shares of the texts that are scored one after the other.
 _PASSES = 4
+#: Runs that are looked up at once.
+_LOOKED_UP = 1 << 22
 #: The token that closes every text.
 END = np.uint64(0x5DEECE66D)
 
@@ -49,6 +54,22 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(values[at] == wanted, at, -1)
 
 
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each run; larger keys have no smaller buckets."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _blobs(*columns: np.ndarray, cuts: np.ndarray) -> list[pa.Array]:
+    """Every column cut into binary values, the first from ``cuts[0]`` to ``cuts[1]``."""
+    return [pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64) * x.itemsize), pa.py_buffer(x)]).cast(
+        pa.binary()) for x in columns]
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all binary values of a column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Hash of a context with one more token behind it."""
     return arrays.mix(context * np.uint64(0x9E3779B97F4A7C15) + token)
@@ -58,6 +79,8 @@ def _longer(context: np.ndarray, token: np.ndarray) -> np.ndarray:
 class SuffixTree:
     """The corpus totals, the weights of frequent runs by sorted ``keys``, and a filter of all runs with weights.
 
+    The table of all weights has them in ``buckets`` rows at most.
+
     ``counts`` is 0 for runs of several words. ``own`` is what a run changes for its last word, and
     ``rest`` what it changes for the next one. A single word changes the score of an unseen word, ``unseen``.
     """
@@ -70,6 +93,7 @@ class SuffixTree:
     distinct: int
     unseen: float
     depth: int
+    buckets: int
 
 
 def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +132,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(found)
 
 
-def _count_runs(length: int, shorter: np.ndarray, buckets: int):
-    """Task function: counts of the runs of one length whose two shorter runs the filter may hold.
+def _count_runs(length: int, shorter: np.ndarray, buckets: int, turn: int, turns: int):
+    """Task function: counts of the runs of one length whose two shorter runs the filter may hold, in every ``turns``-th bucket.
 
     A run is given by its context and its last word. A row holds many runs of one bucket, ordered by context,
     which takes much less room in a shuffle than a row for each run.
@@ -118,12 +142,11 @@ def _count_runs(length: int, shorter: np.ndarray, buckets: int):
         keys, contexts, tokens = np.concatenate(found, axis=1)
         found.clear()
         _, first, n = np.unique(keys, return_index=True, return_counts=True)
-        bucket = ((keys[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        bucket = _bucket(keys[first], buckets)
         order = np.lexsort((contexts[first], bucket))
         used, starts = np.unique(bucket[order], return_index=True)
-        cuts = np.r_[starts, len(order)].astype(np.int64)
-        blobs = [pa.Array.from_buffers(pa.large_binary(), len(used), [None, pa.py_buffer(cuts * 8), pa.py_buffer(values)]).cast(pa.binary())
-                 for values in (contexts[first[order]], tokens[first[order]], n[order])]
+        first = first[order]
+        blobs = _blobs(contexts[first], tokens[first], n[order], cuts=np.r_[starts, len(order)])
         return pa.RecordBatch.from_arrays([pa.array(used), *blobs], ["bucket", "contexts", "tokens", "counts"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,6 +157,7 @@ def _count_runs(length: int, shorter: np.ndarray, buckets: int):
                 *_, (contexts, _), (keys, whole) = _runs(rows, tokens, length)
                 often = may_hold(shorter, contexts)
                 at = np.flatnonzero(whole & often[:-1] & often[1:])
+                at = at[_bucket(keys[at], buckets) % turns == turn]
                 found.append(np.stack([keys[at], contexts[at], tokens[at + length - 1]]))
                 size += len(at)
                 if size >= _TOGETHER:
@@ -147,7 +171,7 @@ def _count_runs(length: int, shorter: np.ndarray, buckets: int):
 def _frequent(least: int):
     """Group function: the runs of a bucket that are counted ``least`` times in all."""
     def add(table: pa.Table) -> pa.Table:
-        contexts, tokens, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("contexts", "tokens", "counts"))
+        contexts, tokens, n = (_joined(table[c], np.uint64) for c in ("contexts", "tokens", "counts"))
         keys, first, place = np.unique(_longer(contexts, tokens), return_index=True, return_inverse=True)
         n = np.bincount(place, n, len(keys)).astype(np.int64)
         often = n >= least
@@ -187,14 +211,23 @@ def _level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = saved(sums.where(F.col("total") * gain > 0.5 * F.col("size") * F.log(F.greatest("total", F.lit(2)))).select(
         "context", "total", F.log10((1 - F.col("listed")) / F.col("left_expected")).alias("rest")), "tree-contexts")
     score = F.log10((F.col("n") - 0.5) / F.col("total"))
-    return saved(rows.join(kept.drop("total"), "context", "left").select(
+    scores = saved(rows.join(kept.drop("total"), "context", "left").select(
         "key", "n", "suffix", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(score).alias("score"),
-        (score - F.col("parent") - F.col("rest")).alias("own")), "tree-scores"), kept
+        (score - F.col("parent") - F.col("rest")).alias("own")), "tree-scores")
+    discard(rows)
+    return scores, kept
+
+
+def _packed_weights(table: pa.Table) -> pa.Table:
+    """Group function: the weights of a bucket as one row, ordered by run."""
+    keys, at = np.unique(np.asarray(table["key"]).view(np.uint64), return_inverse=True)
+    n, weight = (np.bincount(at, np.asarray(table[c]), len(keys)).astype(kind) for c, kind in (("n", np.int64), ("weight", np.float64)))
+    return pa.table([table["bucket"].combine_chunks()[:1], *_blobs(keys, n, weight, cuts=np.array([0, len(keys)]))], ["bucket", "known", "n", "weight"])
 
 
 def fit_suffix_tree(texts: DataFrame, text: str = "text", depth: int = 3, least: int = 4,
                     shared: float = 5e-7) -> tuple[SuffixTree, DataFrame]:
-    """Learn a tree from all rows of ``texts``; also returns the table of all weights.
+    """Learn a tree from all rows of ``texts``; also returns the table of all weights, a row for each bucket of runs.
 
     Runs of up to ``depth`` words and a successor take part when seen ``least`` times, at any size of the
     corpus. Runs that make up a share of ``shared`` of all tokens are broadcast, which are at most
@@ -211,36 +244,62 @@ def fit_suffix_tree(texts: DataFrame, text: str = "text", depth: int = 3, least:
     counts, filters = [], [_filter(words.where(F.col("n") >= least))]
     buckets = 1 + total // BUCKET_TOKENS
     for length in range(2, depth + 2):
-        packed = rows.mapInArrow(_count_runs(length, filters[-1], buckets), "bucket bigint, contexts binary, tokens binary, counts binary")
-        counts.append(saved(packed.groupBy("bucket").applyInArrow(
-            _frequent(least), "key bigint, n bigint, context bigint, token bigint"), "run-counts"))
-        filters.append(_filter(counts[-1]))
+        turns = min(_COUNT_PASSES, buckets)
+        counts.append([saved(rows.mapInArrow(
+            _count_runs(length, filters[-1], buckets, turn, turns), "bucket bigint, contexts binary, tokens binary, counts binary").groupBy(
+            "bucket").applyInArrow(_frequent(least), "key bigint, n bigint, context bigint, token bigint"), "run-counts") for turn in range(turns)])
+        filters.append(_filter(reduce(DataFrame.unionAll, counts[-1])))
 
     none = F.lit(0.0)
     shorter = words.withColumn("score", F.log10((F.col("n") - discount) / max(1, total)))
     weights = [shorter.select("key", F.col("n").alias("seen"), "n", (F.col("score") - unseen).alias("own"), none.alias("rest"))]
+    used = [words]
     for found in counts:
-        shorter, kept = _level(found, shorter)
+        shorter, kept = _level(reduce(DataFrame.unionAll, found), shorter)
+        discard(*found)
+        used += [shorter, kept]
         weights += [shorter.where("own is not null").select("key", F.col("n").alias("seen"), F.lit(0).alias("n"), "own", none.alias("rest")),
                     kept.select(F.col("context").alias("key"), F.col("total").alias("seen"), F.lit(0).alias("n"), none.alias("own"), "rest")]
     table = reduce(DataFrame.unionAll, weights)
     often = table.where(F.col("seen") >= total * shared).drop("seen").toArrow()
     keys, at = np.unique(often["key"].to_numpy().view(np.uint64), return_inverse=True)
     n, own, rest = (np.bincount(at, often[c].to_numpy(), len(keys)).astype(float) for c in ("n", "own", "rest"))
-    return SuffixTree(keys, n, own, rest, _filter(table), total, distinct, unseen, depth), table
+    tree = SuffixTree(keys, n, own, rest, _filter(table), total, distinct, unseen, depth, 1 + total // (2 * BUCKET_TOKENS))
+    bucket = F.shiftright(F.shiftrightunsigned("key", 32) * F.lit(tree.buckets), 32)
+    packed = saved(table.select(bucket.alias("bucket"), "key", "n", (F.col("own") + F.col("rest")).alias("weight")).groupBy("bucket").applyInArrow(
+        _packed_weights, "bucket bigint, known binary, n binary, weight binary"), "tree-weights")
+    discard(*used)
+    return tree, packed
 
 
-_SCORED = "row bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<key: bigint, times: int>>"
+_SCORED = {"row": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+_RARE = {"bucket": pa.int64(), "first": pa.int64(), "keys": pa.binary(), "places": pa.binary(), "times": pa.binary()}
 
 
 def _score(shared):
-    """Task function: sums over the frequent runs of each text, and its rare runs to look up."""
-    kind = pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int32())]))
+    """Task function: a row for each text with the sums over its frequent runs, and rows of rare runs to look up.
+
+    The latter have a ``bucket``. They hold many runs of some megabytes of text, and their places, counted from the row ``first``.
+    """
+    def packed(found: list[np.ndarray], first: int, kind: pa.DataType) -> pa.RecordBatch:
+        places, keys = np.concatenate(found, axis=1)
+        found.clear()
+        order = np.lexsort((places, keys))
+        places, keys = places[order], keys[order]
+        new = np.flatnonzero(np.r_[True, (places[1:] != places[:-1]) | (keys[1:] != keys[:-1])][:len(keys)])
+        times = np.diff(np.r_[new, len(keys)]).astype(np.int32)
+        places, keys = places[new].astype(np.uint32), keys[new]
+        used, starts = np.unique(_bucket(keys, shared.value.buckets), return_index=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(used), x) for x in (kind, *_SCORED.values())] + [pa.array(used), pa.array(np.full(len(used), first))]
+            + _blobs(keys, places, times, cuts=np.r_[starts, len(keys)]), ["id", *_SCORED, *_RARE])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
-        next_row = TaskContext.get().partitionId() << 40
+        next_row = start = TaskContext.get().partitionId() << 40
+        found, waiting, kind = [], 0, None
         for batch in batches:
+            kind = batch.column(0).type
             for first, data, offsets in arrays.text_slices(batch.column(1), _SLICE):
                 size = len(offsets) - 1
                 rows, tokens = _stream(data, offsets)
@@ -252,26 +311,38 @@ def _score(shared):
                     keys.append(run[at])
                 owner, key = np.concatenate(owners), np.concatenate(keys)
                 at = _find(tree.keys, key)
-                rare_rows, rare = owner[at < 0], key[at < 0]
+                found.append(np.stack([(owner[at < 0] + (next_row - start)).astype(np.uint64), key[at < 0]]))
+                waiting += found[-1].shape[1]
                 often, at = owner[at >= 0], at[at >= 0]
-                order = np.lexsort((rare, rare_rows))
-                rare_rows, rare = rare_rows[order], rare[order]
-                new = np.flatnonzero(np.r_[True, (rare_rows[1:] != rare_rows[:-1]) | (rare[1:] != rare[:-1])][:len(rare)])
-                entries = pa.StructArray.from_arrays(
-                    [arrays.signed(rare[new]), pa.array(np.diff(np.r_[new, len(rare)]).astype(np.int32))], ["key", "times"])
-                ends = np.searchsorted(rare_rows[new], np.arange(size + 1)).astype(np.int32)
                 n_tokens = np.bincount(rows, minlength=size)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, size), pa.array(np.arange(next_row, next_row + size)),
                     pa.array(n_tokens), pa.array(np.bincount(often, tree.counts[at] > 0, size).astype(np.int64)),
                     pa.array(np.bincount(often, np.log10(tree.counts[at] + 1), size), pa.float64()),
                     pa.array(n_tokens * tree.unseen + np.bincount(often, tree.own[at] + tree.rest[at], size)),
-                    pa.ListArray.from_arrays(pa.array(ends), entries).cast(kind)],
-                    ["id", "row", "n_tokens", "n_known", "base", "score", "rare"])
+                    *[pa.nulls(size, x) for x in _RARE.values()]], ["id", *_SCORED, *_RARE])
                 next_row += size
+                if waiting >= _TOGETHER:
+                    yield packed(found, start, kind)
+                    start, waiting = next_row, 0
+        if waiting:
+            yield packed(found, start, kind)
     return scan
 
 
+def _look_up(rare: pa.Table, weights: pa.Table) -> pa.Table:
+    """Group function: what the rare runs of one bucket add to each text."""
+    sizes = [len(x) // 4 for x in rare["times"].to_pylist()]
+    row = np.repeat(np.asarray(rare["first"]), sizes) + _joined(rare["places"], np.uint32)
+    at = _find(_joined(weights["known"], np.uint64), _joined(rare["keys"], np.uint64))
+    there = at >= 0
+    at, times = at[there], _joined(rare["times"], np.int32)[there]
+    n, weight = _joined(weights["n"], np.int64)[at], _joined(weights["weight"], np.float64)[at]
+    rows, place = np.unique(row[there], return_inverse=True)
+    known, base, score = (np.bincount(place, times * x, len(rows)) for x in (n > 0, np.log10(n + 1), weight))
+    return pa.table({"row": rows, "more_known": known.astype(np.int64), "more_base": base.astype(float), "more_score": score.astype(float)})
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, weights: DataFrame, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -282,20 +353,24 @@ def score_texts(docs: DataFrame, tree: SuffixTree, weights: DataFrame, doc_id: s
     counts as empty text, which is the end token alone. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    scored = saved(rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(tree)),
-                                   f"id {rows.schema['id'].dataType.simpleString()}, {_SCORED}"), "text-scores")
-    entries = scored.select("row", F.explode("rare").alias("r")).select("row", "r.key", "r.times")
-    times, parts = F.col("times"), []
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    schema = (f"id {rows.schema['id'].dataType.simpleString()}, row bigint, n_tokens bigint, n_known bigint, base double, score double, "
+              "bucket bigint, first bigint, keys binary, places binary, times binary")
+    sums, parts = ("more_known", "more_base", "more_score"), []
     for i in range(_PASSES):
-        share = F.pmod("key", F.lit(_PASSES)) == i
-        parts.append(saved(entries.where(share).join(weights.where(share), "key").groupBy("row").agg(
-            F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more_known"),
-            F.sum(times * F.log10(F.col("n") + 1)).alias("more_base"),
-            F.sum(times * (F.col("own") + F.col("rest"))).alias("more_score")), "rare-scores"))
-    sums = ("more_known", "more_base", "more_score")
-    rare = reduce(DataFrame.unionAll, parts).groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
+        share = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(_PASSES)) == i)
+        scored = saved(share.mapInArrow(_score(shared), schema), "text-scores")
+        rare = scored.where("bucket is not null").select("bucket", *list(_RARE)[1:])
+        # A bucket with very many runs to look up is dealt to several tasks, each with the weights.
+        groups = F.broadcast(rare.groupBy("bucket").agg((1 + F.floor(F.sum(F.length("times")) / (4 * _LOOKED_UP))).alias("groups")))
+        asked = rare.join(groups, "bucket").withColumn("group", F.pmod(F.xxhash64("first"), F.col("groups"))).drop("groups")
+        offered = weights.join(groups, "bucket").withColumn("group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1))).drop("groups")
+        more = asked.groupBy("bucket", "group").cogroup(offered.groupBy("bucket", "group")).applyInArrow(
+            _look_up, "row bigint, more_known bigint, more_base double, more_score double").groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
+        parts.append(saved(scored.where("bucket is null").select("id", *_SCORED).join(more, "row", "left").drop("row"), "rare-scores"))
+        discard(scored)
     more = {c: F.coalesce(c, F.lit(0)) for c in sums}
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return reduce(DataFrame.unionAll, parts).select(
         F.col("id").alias(doc_id), "n_tokens", (F.col("n_known") + more["more_known"]).alias("n_known"),
         (F.col("base") + more["more_base"] - F.col("n_tokens") * float(np.log10(tree.total + tree.distinct + 1))).alias("base_score"),
         (F.col("score") + more["more_score"]).alias("score"))

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import saved
+from tessera.session import discard, saved
 
-__all__ = ["hash_filter", "may_hold", "packed_bits", "saved"]
+__all__ = ["discard", "hash_filter", "may_hold", "packed_bits", "saved"]
 
 
 def packed_bits(rows: DataFrame, word: str, bits: str, size: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -96,3 +97,32 @@ def test_scores_need_no_shuffle_of_all_rare_runs_at_once(documents, rng, monkeyp
     assert score_texts(seen, tree, weights).count() == 90
     known = [rows.agg({"more_known": "sum"}).first()[0] for purpose, rows in written if purpose == "rare-scores"]
     assert len(known) > 1 and max(known) < 0.7 * sum(known)
+
+
+def test_only_weights_and_scores_stay_on_disk(documents, rng, monkeypatch):
+    import tessera.llm.suffix_tree as module
+    written = []
+
+    def saved(rows, purpose):
+        written.append((purpose, real(rows, purpose)))
+        return written[-1][1]
+    real = module.saved
+    monkeypatch.setattr(module, "saved", saved)
+    seen = documents([prose(rng, 60, 50) for _ in range(40)])
+    assert score_texts(seen, *fit_suffix_tree(seen)).count() == 40
+    left = {purpose for purpose, rows in written if any(os.path.exists(f.removeprefix("file://")) for f in rows.inputFiles())}
+    assert left == {"tree-weights", "rare-scores"}
+
+
+def test_scores_do_not_depend_on_the_number_of_buckets(documents, rng, monkeypatch):
+    import tessera.llm.suffix_tree as module
+    seen = documents([" ".join(rng.choice(["of the house", "in a garden", prose(rng, 2, 50)]) for _ in range(60)) for _ in range(90)])
+
+    def scores():
+        return [tuple(r) for r in score_texts(seen, *fit_suffix_tree(seen, shared=2.0)).orderBy("doc_id").collect()]
+    one = scores()
+    monkeypatch.setattr(module, "BUCKET_TOKENS", 1000)
+    monkeypatch.setattr(module, "_LOOKED_UP", 50)
+    monkeypatch.setattr(module, "_TOGETHER", 300)
+    for a, b in zip(one, scores(), strict=True):
+        assert a[:3] == b[:3] and all(math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a[3:], b[3:], strict=True))
