@@ -320,20 +320,28 @@ def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def movie_rating_profile(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
-    """One wide row per rated movie: counts, mean, distinct raters, gender means, first and last year."""
-    genders = _rater_genders(raters)
-    joined = ratings.join(genders, "user_id", "left")
+    """One wide row per rated movie: counts, mean, distinct raters, gender means, first and last year.
+
+    Ratings are summed per movie and rater before they are summed per movie, so raters need no second count. Times are cut
+    to years before the first shuffle. A rater listed twice counts twice.
+    """
+    dated = ratings.select("movie_id", "user_id", "rating", epoch_utc_year("epoch_s").alias("_year"))
     gender = F.col("gender")
-    per_movie = joined.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.avg("rating").alias("avg_rating"),
-        F.count_distinct("user_id").alias("n_raters"),
-        F.avg(F.when(gender == "M", F.col("rating"))).alias("male_avg"),
-        F.avg(F.when(gender == "F", F.col("rating"))).alias("female_avg"),
-        F.min("epoch_s").alias("_first"), F.max("epoch_s").alias("_last"))
+    pairs = dated.join(_rater_genders(raters), "user_id", "left").groupBy("movie_id", "user_id").agg(
+        F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.count_if(gender == "M").alias("_male"),
+        F.count_if(gender == "F").alias("_female"), F.min("_year").alias("_first"), F.max("_year").alias("_last"))
+
+    def mean(n: str) -> Column:
+        """Mean over ``n`` of the ratings of each pair; one rater gave them all, so any part has its share of the sum."""
+        return F.sum(F.when(F.col(n) > 0, F.col("_sum") * F.col(n) / F.col("_n"))) / F.sum(n)
+
+    per_movie = pairs.groupBy("movie_id").agg(
+        F.sum("_n").alias("n_ratings"), mean("_n").alias("avg_rating"), F.count("user_id").alias("n_raters"),
+        mean("_male").alias("male_avg"), mean("_female").alias("female_avg"),
+        F.min("_first").alias("first_year"), F.max("_last").alias("last_year"))
     titled = join_default_label(per_movie, catalogue_titles(movies), "movie_id", "title", UNKNOWN_MOVIE)
     return titled.select("movie_id", "title", "n_ratings", "avg_rating", "n_raters", "male_avg", "female_avg",
-                         epoch_utc_year("_first").alias("first_year"), epoch_utc_year("_last").alias("last_year"))
+                         "first_year", "last_year")
 
 
 def rater_activity(ratings: DataFrame) -> DataFrame:

@@ -86,6 +86,15 @@ def test_gender_fill_and_omission(spark):
         ("1", 4.0, 0.0, "One Male: 4.00, Female: 0.00")]
 
 
+def test_profile_of_repeated_and_unlisted_raters(spark):
+    rows = [("u1", "m", 4.0, 0), ("u1", "m", 2.0, 86400 * 400), ("u2", "m", 5.0, -1), ("u3", "m", 1.0, 5), (None, "m", 3.0, 5), ("u3", "x", 2.5, 5)]
+    ratings = spark.createDataFrame(rows, "user_id string, movie_id string, rating double, epoch_s long")
+    raters = spark.createDataFrame([("u1", " m "), ("u1", "F"), ("u2", "f"), ("u3", None), (None, "M")], "user_id string, gender string")
+    movies = spark.createDataFrame([("m", " One ")], "movie_id string, title string")
+    found = {tuple(r) for r in R.movie_rating_profile(ratings, raters, movies).collect()}
+    assert found == {("m", "One", 7, 3.0, 3, 3.0, 11 / 3, 1969, 1971), ("x", "Unknown Movie", 1, 2.5, 1, None, None, 1970, 1970)}
+
+
 def test_age_bands(spark):
     df = spark.createDataFrame([(a,) for a in [18, 19, 35, 36, 50, 51, None]], "age int")
     assert [r[0] for r in df.select(age_band_four("age")).collect()] == [

@@ -35,3 +35,9 @@ def test_no_python_in_relational_jobs(spark, sf001):
 def test_parsing_is_code_generated(spark, sf001):
     plan = ratings.rating_line_parse(spark, sf001)._jdf.queryExecution().executedPlan()
     assert "WholeStageCodegen" in plan.getClass().getName() or "*(" in plan.toString()
+
+
+def test_movie_profile_shuffles_years_and_one_sum_of_ratings(spark, sf001):
+    nodes = plan_text(ratings.movie_rating_profile(spark, sf001)).split("\n")
+    partial = next(line for line in nodes if "HashAggregate" in line and "user_id" in line and "partial_" in line and "rating" in line)
+    assert partial.count("partial_sum") == 1 and "partial_avg" not in partial and "epoch_s" not in partial
