hard_negatives: multiply each anchor once for all its windows

Symptom: searching hard negatives took 12.4 s of Python CPU for 51,282 vectors in 0.02 GB.
Evidence: profiled outside Spark, the search spent its time in partial sorts and masks over all rows of a tree, repeated for every positive of an anchor, up to five times with the same products.
Fix: anchors are dealt out with all their windows. The search multiplies, filters and sorts an anchor's products once, and each window takes its best rows by binary search. The cover tree and all results stay as they were.
Effect: at 0.6 GB of input CPU 266 -> 211 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3911 -> 1410 s, shuffle 0.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 0.66 GB, longest task 46 -> 57 s, peak JVM execution memory of a task 101 -> 302 MB; with hot keys, at 0.6 GB of input CPU 230 -> 193 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -124,6 +124,9 @@ def search(tree: CoverTree, anchors: Anchors, same: bool, k: int) -> tuple[np.nd
     squares = (queries ** 2).sum(1)
     children = [np.flatnonzero(tree.parent == i) for i in range(len(tree.parent))]
     by_rank = np.argsort(tree.rank)
+    firsts = {}  # The first question of each anchor stands for all of them.
+    first_of = np.array([firsts.setdefault((i, label, vector.tobytes()), n) for n, (i, label, vector) in enumerate(
+        zip(anchors.ids, anchors.labels, anchors.vectors, strict=True))], int)
     # A row's key is its product, then its place by id from behind, so the greatest keys are the answer.
     best = np.full((len(queries), k), _NONE)
 
@@ -144,14 +147,18 @@ def search(tree: CoverTree, anchors: Anchors, same: bool, k: int) -> tuple[np.nd
             continue
         first, last = tree.first[node], tree.last[node]
         if last > first:
-            product = (queries[who] @ tree.vectors[first:last].T.astype(float)).astype(np.int64)
-            wanted = (anchors.labels[who][:, None] == tree.labels[first:last]) == same
-            wanted &= anchors.ids[who][:, None] != tree.ids[first:last]
-            if not same:
-                wanted &= (product >= anchors.low[who][:, None]) & (product <= anchors.high[who][:, None])
-            keys = np.where(wanted, product * rows + (rows - 1 - tree.rank[first:last]), _NONE)
-            keys = np.c_[best[who], keys]
-            best[who] = np.partition(keys, -k, axis=1)[:, -k:]
+            # Questions of one anchor share its products, sorted once; each takes the k keys that end at its window's top.
+            some, place = np.unique(first_of[who], return_inverse=True)
+            product = (queries[some] @ tree.vectors[first:last].T.astype(float)).astype(np.int64)
+            wanted = (anchors.labels[some][:, None] == tree.labels[first:last]) == same
+            wanted &= anchors.ids[some][:, None] != tree.ids[first:last]
+            keys = np.full((len(some), k + last - first), _NONE)
+            np.copyto(keys[:, k:], product * rows + (rows - 1 - tree.rank[first:last]), where=wanted)
+            keys.sort(axis=1)
+            ends = np.array([np.searchsorted(keys[i], top) for i, top in zip(place, (anchors.high[who] + 1) * rows, strict=True)])
+            found = keys[place[:, None], ends[:, None] - np.arange(1, k + 1)]
+            found[found < anchors.low[who][:, None] * rows] = _NONE
+            best[who] = np.partition(np.c_[best[who], found], -k, axis=1)[:, -k:]
         below = children[node]
         if len(below):
             least, most = bounds(below, who)
@@ -212,10 +219,11 @@ def _answer(same: bool, k: int):
 
 
 def _ask(index: DataFrame, anchors: DataFrame, same: bool, k: int) -> DataFrame:
-    """The ``k`` best rows of the whole index for each anchor and window."""
-    parts = -(-anchors.count() // BLOCK_ANCHORS)
+    """The ``k`` best rows of the whole index for each anchor and each of its ``windows``."""
+    parts = -(-(anchors.agg(F.sum(F.size("windows"))).first()[0] or 0) // BLOCK_ANCHORS)
     columns = ["id", "label", "vector", "window", "low", "high"]
-    asked = saved(anchors.select(*columns).repartition(max(1, parts)).mapInArrow(
+    # Anchors are dealt out with all their windows, so that a block multiplies each vector once.
+    asked = saved(anchors.repartition(max(1, parts)).select("id", "label", "vector", F.inline("windows")).mapInArrow(
         _blocks(BLOCK_ANCHORS, columns, Anchors), "block binary"), "anchor-blocks")
     # Every block of rows meets every block of the given anchors; rows are never paired one by one.
     pairs = index.select(F.col("block").alias("rows")).crossJoin(asked.select(F.col("block").alias("anchors")))
@@ -243,14 +251,15 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, vector_id: str = "vec_id"
     index = saved(one.mapInArrow(_blocks(BLOCK_ROWS, ["id", "label", "vector"], cover_tree), "block binary"), "vector-trees")
 
     anchors, widest = one.where("anchor"), 1 << 50
-    every = anchors.withColumns({"window": F.lit(0).cast("bigint"), "low": F.lit(-widest), "high": F.lit(widest)})
+    every = anchors.withColumn("windows", F.array(F.struct(
+        F.lit(0).cast("bigint").alias("window"), F.lit(-widest).alias("low"), F.lit(widest).alias("high"))))
     found = saved(_ask(index, every, True, positives).select(
         "anchor_id", F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
 
     # Positives with one score share a window.
     score = F.col("positive_score")
     windows = found.select(F.col("anchor_id").alias("id"), score.alias("window"), F.ceil(score * least / 100).alias("low"),
-                           F.floor(score * most / 100).alias("high")).where("low <= high").distinct()
+                           F.floor(score * most / 100).alias("high")).where("low <= high").groupBy("id").agg(F.collect_set(F.struct("window", "low", "high")).alias("windows"))
     close = _ask(index, anchors.join(windows, "id"), False, negatives).withColumnRenamed("window", "positive_score")
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "found_id")
     return found.join(close, ["anchor_id", "positive_score"]).select(

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import negatives
 from tessera.llm.negatives import Anchors, cover_tree, hard_negatives, search
+from tessera.llm.tables import saved
 
 SCHEMA = "vec_id bigint, label string, embedding array<float>, rank int"
 
@@ -53,6 +55,37 @@ def test_tree_skips_far_clusters_and_finds_the_best():
         assert sorted(zip(-product[anchor == i], tree.ids[row[anchor == i]], strict=True)) == expected
 
 
+def test_windows_of_one_anchor_have_their_own_best_rows():
+    rng = np.random.default_rng(9)
+    ids, labels, vectors = rng.permutation(600), rng.integers(0, 3, 600), rng.integers(-6, 7, (600, 4)).astype(np.int32)
+    tree = cover_tree(ids, labels, vectors)
+    at, high = np.repeat(np.arange(30), 5), np.tile([-200, 0, 7, 30, 500], 30)
+    order = rng.permutation(150)
+    at, high = at[order], high[order]
+    low = high - 20
+    anchor, row, product = search(tree, Anchors(ids[at], labels[at], vectors[at], high, low, high), False, 3)
+    exact = vectors.astype(np.int64) @ vectors.T
+    for i, a in enumerate(at):
+        close = (labels != labels[a]) & (exact[a] >= low[i]) & (exact[a] <= high[i])
+        expected = sorted(zip(-exact[a][close], ids[close], strict=True))[:3]
+        assert sorted(zip(-product[anchor == i], tree.ids[row[anchor == i]], strict=True)) == expected
+
+
+def test_anchors_are_dealt_out_with_all_their_windows(spark, monkeypatch):
+    plans = []
+
+    def watched(df, purpose):
+        if purpose == "anchor-blocks":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, purpose)
+
+    monkeypatch.setattr(negatives, "saved", watched)
+    monkeypatch.setattr(negatives, "BLOCK_ANCHORS", 4)
+    rows = [(i, "ab"[i % 2], [1.0, i / 40], 0) for i in range(40)]
+    assert hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") < 9).count()
+    assert len(plans) == 2 and all(0 < plan.find("Generate inline(") < plan.find("RoundRobinPartitioning") for plan in plans)
+
+
 def test_rows_that_take_no_part(spark):
     rows = [(0, "a", [1.0, 0.0], 0), (1, "a", [1.0, 0.0], 0), (2, "b", [0.9, 0.0], 0), (2, "b", [0.9, 0.0], 0), (3, None, [0.9, 0.0], 0),
             (4, "b", None, 0), (5, "b", [None, 1.0], 0), (6, "b", [float("inf"), 1.0], 0), (None, "b", [0.9, 0.0], 0), (7, "b", [], 0)]
